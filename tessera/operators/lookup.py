@@ -1,0 +1,39 @@
+"""Small-table helpers: size-checked broadcast and collecting bounded rule tables.
+
+Rule, catalog, registry and limit tables are configuration: they do not grow with
+the data.  They are still checked before being broadcast or compiled into an
+expression, so a mistaken input fails loudly instead of flooding the driver.
+Tables derived from the data (per-feature statistics and the like) are never
+hinted; adaptive execution measures them at run time and broadcasts them only
+when they are below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest configuration table that is broadcast or compiled into a plan.
+MAX_CONFIG_ROWS = 100_000
+
+
+class ConfigTooLarge(ValueError):
+    """A table treated as configuration holds more rows than allowed."""
+
+
+def bounded_rows(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, what: str = "table") -> list:
+    """Collect a configuration table, refusing one above ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ConfigTooLarge(f"{what} has more than {max_rows} rows")
+    return rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
+    """Hint a broadcast when the table has at most ``max_rows`` rows.
+
+    Above the bound the frame is returned unhinted and the join shuffles both
+    sides (or adaptive execution picks a strategy from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
