@@ -20,8 +20,10 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v, digits: int):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.tolist()
     if isinstance(v, float | np.floating):
         if math.isnan(v):
             return None
