@@ -172,10 +172,23 @@ def classify_features(readings: DataFrame, group_rules: DataFrame) -> DataFrame:
     )
 
 
-def grouped_readings(readings: DataFrame, group_rules: DataFrame, feature_exclusions: DataFrame) -> DataFrame:
-    """Clean readings with group and ``FeatureName_io``, excluded settings removed."""
+def grouped_readings(
+    readings: DataFrame,
+    group_rules: DataFrame,
+    feature_exclusions: DataFrame,
+    partition_by_entity: bool = True,
+) -> DataFrame:
+    """Clean readings with group and ``FeatureName_io``, excluded settings removed.
+
+    With ``partition_by_entity`` the rows are hash-partitioned by entity right
+    after the value filter.  Key derivation then runs on every shuffle partition,
+    and the per-file steps that follow (de-duplication, the per-file feature map,
+    scoring) find their input already clustered and add no further shuffle.
+    """
     rule = group_rule_expr(group_rules)
     kept = readings.where(~rejected_by_pattern("Value"))
+    if partition_by_entity:
+        kept = kept.repartition(tx.base_name("FileName"))
     labelled = with_reading_keys(kept).withColumn("group_name", rule.getField("group_name"))
     excluded = bounded_broadcast(feature_exclusions.select("group_name", "feature_name").distinct())
     return (

@@ -1,12 +1,11 @@
 """Model catalog, linear scoring and the prediction report.
 
-Readings reach the scorer as one row per instrument file (``entity``) holding a map
-from ``FeatureName_io`` to value; the map of one file is bounded by the settings
-of one export.  Model definitions and their version-1 linear weights are small
-configuration: they are collected once (size-checked), compiled into a constant
-array of ``(model, output, intercept, terms)`` structs, and every entity row
-evaluates all of them with array expressions.  Scoring therefore adds no join and
-no shuffle beyond the one that builds the per-entity map.
+Readings reach the scorer pivoted to one row per instrument file (``entity``) with
+one column per feature name the catalog needs.  Model definitions and their
+version-1 linear weights are small configuration: they are collected once
+(size-checked) and compiled into plain column arithmetic, so every entity row
+evaluates all models inside generated code.  On entity-partitioned readings
+scoring adds no shuffle at all; the only joins are against size-checked limits.
 """
 
 from __future__ import annotations
@@ -98,100 +97,87 @@ def linear_specs(models: list[ModelDef], model_weights: DataFrame, version: int
     return specs
 
 
-def _spec_literal(specs: list[OutputSpec]) -> Column:
-    """The specs as one constant array; Catalyst folds it into a single literal."""
-    term_type = "array<struct<name:string,w:double,fill:double>>"
-    items = []
-    for s in specs:
-        terms = (
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).cast("string").alias("name"),
-                        F.lit(w).cast("double").alias("w"),
-                        F.lit(f).cast("double").alias("fill"),
-                    )
-                    for n, w, f in s.terms
-                ]
-            )
-            if s.terms
-            else F.array().cast(term_type)
-        )
-        items.append(
-            F.struct(
-                F.lit(s.model).alias("model_name"),
-                F.lit(s.output).alias("output_name"),
-                F.lit(s.intercept).cast("double").alias("intercept"),
-                terms.alias("terms"),
-            )
-        )
-    return F.array(*items)
-
-
-def linear_prediction(spec: Column, features: Column) -> Column:
-    """``intercept + sum(w * coalesce(value, fill))`` for one spec struct and a feature map."""
-    terms = spec.getField("terms")
-    total = F.aggregate(
-        terms,
-        F.lit(0.0),
-        lambda acc, t: acc
-        + F.coalesce(
-            t.getField("w") * F.coalesce(F.try_element_at(features, t.getField("name")), t.getField("fill")),
-            F.lit(0.0),
-        ),
+def entity_wide(dedup: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """One row per entity with one positional column per listed feature name.
+
+    A reading present with a null value is kept as NaN so it stays distinct from an
+    absent reading (null); cleaned values are never NaN.  The pivot has an explicit
+    value list, so it needs no discovery pass, and on entity-partitioned input it
+    adds no shuffle.  Positional aliases keep dotted or case-different names safe.
+    """
+    alias = {n: f"_f{i}" for i, n in enumerate(names)}
+    marked = dedup.select(
+        "entity", "FeatureName_io", F.coalesce(F.col("value"), F.lit(float("nan"))).alias("v")
     )
-    return F.coalesce(spec.getField("intercept"), F.lit(0.0)) + total
+    wide = marked.groupBy("entity").pivot("FeatureName_io", names).agg(F.first("v"))
+    return wide.select("entity", *[F.col(f"`{n}`").alias(alias[n]) for n in names]), alias
 
 
-def entity_features(dedup: DataFrame) -> DataFrame:
-    """One row per entity: its machine (smallest non-null) and a map of its readings."""
-    return dedup.groupBy("entity").agg(
-        F.min("machine").alias("machine"),
-        F.map_from_entries(F.collect_list(F.struct("FeatureName_io", "value"))).alias("features"),
-    )
+def _value(c: str) -> Column:
+    """The reading in a wide column: null when absent or when present with a null value."""
+    return F.when(~F.isnan(F.col(c)), F.col(c))
+
+
+def linear_prediction(spec: OutputSpec, alias: dict[str, str]) -> Column:
+    """``intercept + sum(w * coalesce(value, fill))`` as plain column arithmetic."""
+    total = F.lit(spec.intercept if spec.intercept is not None else 0.0).cast("double")
+    for name, w, fill in spec.terms:
+        value = F.coalesce(_value(alias[name]), F.lit(fill).cast("double"))
+        total = total + F.coalesce(F.lit(w).cast("double") * value, F.lit(0.0))
+    return total
+
+
+def entity_machines(dedup: DataFrame) -> DataFrame:
+    """Each entity's machine: the smallest non-null one among its readings."""
+    return dedup.groupBy("entity").agg(F.min("machine").alias("machine"))
 
 
 def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity and model, the model's input values in catalog order (nulls where missing)."""
-    catalog = F.array(
+    names = list(dict.fromkeys(n for m in models for n in m.inputs))
+    wide, alias = entity_wide(dedup, names)
+    per_model = F.array(
         *[
             F.struct(
                 F.lit(m.name).alias("model_name"),
-                F.array(*[F.lit(n) for n in m.inputs]).cast("array<string>").alias("names"),
+                F.array(*[_value(alias[n]) for n in m.inputs]).cast("array<double>").alias("inputs"),
             )
             for m in models
         ]
     )
-    ent = entity_features(dedup)
-    exploded = ent.select("entity", "features", F.explode(catalog).alias("m"))
-    values = F.transform(F.col("m.names"), lambda n: F.try_element_at(F.col("features"), n))
-    return exploded.select(
-        "entity",
-        F.col("m.model_name").alias("model_name"),
-        values.alias("inputs"),
-    ).withColumn("n_missing", F.size(F.filter("inputs", lambda x: x.isNull())))
+    return (
+        wide.select("entity", F.explode(per_model).alias("m"))
+        .select("entity", F.col("m.model_name").alias("model_name"), F.col("m.inputs").alias("inputs"))
+        .withColumn("n_missing", F.size(F.filter("inputs", lambda x: x.isNull())))
+    )
 
 
-def score_entities(ent: DataFrame, specs: list[OutputSpec]) -> DataFrame:
-    """Per entity and spec: prediction plus the measured value of the output, if any."""
-    exploded = ent.select("entity", "machine", "features", F.explode(_spec_literal(specs)).alias("s"))
-    return exploded.select(
-        "entity",
-        "machine",
-        F.col("s.model_name").alias("model_name"),
-        F.col("s.output_name").alias("output_name"),
-        linear_prediction(F.col("s"), F.col("features")).alias("prediction"),
-        F.map_contains_key(F.col("features"), F.col("s.output_name")).alias("observed"),
-        F.try_element_at(F.col("features"), F.col("s.output_name")).alias("actual"),
+def score_entities(dedup: DataFrame, specs: list[OutputSpec], with_machine: bool = False) -> DataFrame:
+    """Per entity and spec: prediction, whether the output was measured, and its value."""
+    names = list(dict.fromkeys([n for s in specs for n, _, _ in s.terms] + [s.output for s in specs]))
+    wide, alias = entity_wide(dedup, names)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(s.model).alias("model_name"),
+                F.lit(s.output).alias("output_name"),
+                linear_prediction(s, alias).alias("prediction"),
+                F.col(alias[s.output]).isNotNull().alias("observed"),
+                _value(alias[s.output]).alias("actual"),
+            )
+            for s in specs
+        ]
     )
+    scored = wide.select("entity", F.explode(rows).alias("s")).select("entity", "s.*")
+    if with_machine:
+        scored = scored.join(entity_machines(dedup), "entity")
+    return scored
 
 
 def score_models(dedup: DataFrame, models: list[ModelDef], model_weights: DataFrame) -> DataFrame:
     """Every output of every current model for every entity, from version-1 linear weights."""
     specs = linear_specs(models, model_weights)
-    return score_entities(entity_features(dedup), specs).select(
-        "entity", "model_name", "output_name", "prediction"
-    )
+    return score_entities(dedup, specs).select("entity", "model_name", "output_name", "prediction")
 
 
 def output_owners(models: list[ModelDef]) -> dict[str, str]:
@@ -220,12 +206,12 @@ def in_limits(value: Column, lower: Column, upper: Column) -> Column:
 def mask_unobserved(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity, the catalog outputs it has no reading for (a null reading counts as measured)."""
     outputs = list(dict.fromkeys(o for m in models for o in m.outputs))
-    ent = entity_features(dedup)
+    wide, alias = entity_wide(dedup, outputs)
     missing = F.filter(
-        F.array(*[F.lit(o) for o in outputs]).cast("array<string>"),
-        lambda o: ~F.map_contains_key(F.col("features"), o),
+        F.array(*[F.when(F.col(alias[o]).isNull(), F.lit(o)) for o in outputs]).cast("array<string>"),
+        lambda o: o.isNotNull(),
     )
-    return ent.select("entity", F.explode(missing).alias("FeatureName_io"))
+    return wide.select("entity", F.explode(missing).alias("FeatureName_io"))
 
 
 def measured_in_spec(dedup: DataFrame, spec_limits: DataFrame) -> DataFrame:
@@ -263,7 +249,7 @@ def prediction_report(
         with_limits.append((s, None if lim is None else lim["lower_limit"], None if lim is None else lim["upper_limit"]))
     lim_map_lo = F.create_map(*[x for s, lo, _ in with_limits for x in (F.lit(s.output), F.lit(lo).cast("double"))])
     lim_map_hi = F.create_map(*[x for s, _, hi in with_limits for x in (F.lit(s.output), F.lit(hi).cast("double"))])
-    scored = score_entities(entity_features(dedup), specs)
+    scored = score_entities(dedup, specs, with_machine=True)
     pred = F.when(F.col("observed"), F.col("prediction"))
     lo = lim_map_lo[F.col("output_name")]
     hi = lim_map_hi[F.col("output_name")]
@@ -317,7 +303,7 @@ def prediction_accuracy(dedup: DataFrame, models: list[ModelDef], model_weights:
     """Per model output: accuracy of predictions against values measured in the same files."""
     spark = dedup.sparkSession
     specs = linear_specs(models, model_weights)
-    scored = score_entities(entity_features(dedup), specs).where(F.col("actual").isNotNull())
+    scored = score_entities(dedup, specs).where(F.col("actual").isNotNull())
     stats = scored.groupBy("model_name", "output_name").agg(*regression_measures(F.col("actual"), F.col("prediction")))
     pairs = spark.createDataFrame([(s.model, s.output) for s in specs], "model_name string, output_name string")
     return pairs.join(stats, ["model_name", "output_name"], "left").select(
