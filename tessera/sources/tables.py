@@ -181,3 +181,28 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a table as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder restricted to
+    that file name, since a file stream always watches a folder.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
