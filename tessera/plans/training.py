@@ -126,3 +126,17 @@ def train_alignment_model(
         "stage string, n_train bigint, n_test bigint, p int, rmse double, mape double, r2 double, "
         "adj_r2 double, relative_error double",
     )
+
+
+def alignment_predictions(
+    spark: SparkSession, base_dir: str, model_dir: str | None = None, model: str = tr.DEFAULT_MODEL
+) -> DataFrame:
+    """Fit and save the boosted-tree model, load it back and predict every file of the matrix.
+
+    This is the batch-scoring path for a saved model: the model folder is the
+    hand-over between training and scoring runs.
+    """
+    split, _ = _split(spark, base_dir, model)
+    path = model_dir or work_dir(spark, "alignment-saved")
+    tr.fit_trees(split).write().overwrite().save(path)
+    return tr.score_all(tr.load_trees(path), split)
