@@ -72,10 +72,16 @@ def feature_importance(spark: SparkSession, base_dir: str, model: str = tr.DEFAU
 def prune_features(
     spark: SparkSession, base_dir: str, model_dir: str | None = None, model: str = tr.DEFAULT_MODEL
 ) -> DataFrame:
-    """Features dropped per round by the importance threshold, and final importances."""
+    """Features dropped per round by the importance threshold, and final importances.
+
+    The last round's model is saved to ``<model_dir>/model`` and the test r2 of
+    every round to ``<model_dir>/rounds``.
+    """
     split, m = _split(spark, base_dir, model)
     rounds, final, positions = tr.prune_rounds(split, m.inputs)
-    final.write().overwrite().save(model_dir or work_dir(spark, "gbt-pruned"))
+    root = model_dir or work_dir(spark, "gbt-pruned")
+    final.write().overwrite().save(f"{root}/model")
+    _round_rows(spark, rounds).write.mode("overwrite").parquet(f"{root}/rounds")
     dropped: dict[int, int] = {}
     for i, rnd in enumerate(rounds[:-1], start=1):
         nxt = set(rounds[i]["positions"])
@@ -91,14 +97,18 @@ def prune_features(
     return spark.createDataFrame(rows, "feature string, dropped_round int, final_importance double")
 
 
-def prune_history(spark: SparkSession, base_dir: str, model: str = tr.DEFAULT_MODEL) -> DataFrame:
-    """Test r2 and feature count of every pruning round."""
-    split, _ = _split(spark, base_dir, model)
-    rounds, _, _ = tr.prune_rounds(split, _model(spark, base_dir, model).inputs)
+def _round_rows(spark: SparkSession, rounds: list[dict]) -> DataFrame:
     rows = [(i + 1, len(r["positions"]), r["r2"]) for i, r in enumerate(rounds)]
     return spark.createDataFrame(rows, "round int, p int, r2 double")
 
 
+def prune_history(spark: SparkSession, base_dir: str, model: str = tr.DEFAULT_MODEL) -> DataFrame:
+    """Test r2 and feature count of every pruning round."""
+    split, m = _split(spark, base_dir, model)
+    rounds, _, _ = tr.prune_rounds(split, m.inputs)
+    return _round_rows(spark, rounds)
+
+
 def train_alignment_model(
     spark: SparkSession, base_dir: str, model_dir: str | None = None, model: str = tr.DEFAULT_MODEL
 ) -> DataFrame:
