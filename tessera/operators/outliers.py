@@ -41,8 +41,9 @@ def outliers_iqr(dedup: DataFrame) -> DataFrame:
     return dedup.join(q, KEY, "left").select("entity", KEY, "value", "q1", "q3", flag.alias("is_outlier"))
 
 
-def _tukey_classified(dedup: DataFrame, inner: float = 1.5, outer: float = 3.0) -> DataFrame:
-    q = quartiles(dedup)
+def _tukey_classified(dedup: DataFrame, inner: float = 1.5, outer: float = 3.0, with_mean: bool = False) -> DataFrame:
+    extra = [F.avg("value").alias("_mean")] if with_mean else None
+    q = exact_quantiles(dedup, [KEY], "value", [0.25, 0.75], ["q1", "q3"], extra=extra).drop("n")
     li, ui = tukey_fences(k=inner)
     lo, uo = tukey_fences(k=outer)
     v = F.col("value")
@@ -76,8 +77,7 @@ def treat_outliers(dedup: DataFrame, action: str = "replace") -> DataFrame:
     """
     if action not in TREATMENTS:
         raise ValueError(f"action must be one of {TREATMENTS}")
-    means = dedup.groupBy(KEY).agg(F.avg("value").alias("_mean"))
-    tk = _tukey_classified(dedup).join(means, KEY, "left")
+    tk = _tukey_classified(dedup, with_mean=True)
     is_out = F.when(F.col("value").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col("outlier_class").isin("mild", "extreme")
     )

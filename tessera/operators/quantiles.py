@@ -10,21 +10,21 @@ distinct values inside the bracket:
 1. one aggregation per group: ``n``, ``min``, ``max`` and sketch quantiles at
    ``p - m`` and ``p + m`` (``m = 3 / accuracy``);
 2. one pass over the rows joined to those brackets: each row is emitted once per
-   wanted probability whose bracket does not lie below it, values under the
-   bracket collapse into one null-valued bucket, and the pass aggregates to
-   ``(group, p, value, count)`` with map-side combining;
-3. a running count over the bracketed values of one ``(group, p)`` finds the
+   bracket that does not lie below it, values under a bracket collapse into one
+   null-valued bucket, and the pass aggregates to ``(group, bracket, value,
+   count)`` with map-side combining;
+3. a running count over the values of one ``(group, bracket)`` finds the
    values at ranks ``floor(p (n - 1))`` and the next, and the quantile is
    interpolated linearly between them (the ``quantile_cont`` convention).
 
-Groups with at most ``4 * accuracy`` values use ``[min, max]`` as the bracket, so
-the sketch's guarantee is only relied on where it holds with margin.  Every task
-handles at most ``max(4 * accuracy, ~6 n / accuracy)`` distinct values of a group.
+Groups with at most ``4 * accuracy`` values use one ``[min, max]`` bracket shared
+by all probabilities, so the sketch's guarantee is only relied on where it holds
+with margin.  Every task handles at most ``max(4 * accuracy, ~6 n / accuracy)`` distinct values of a group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -37,10 +37,13 @@ def exact_quantiles(
     probs: list[float],
     names: list[str],
     accuracy: int = DEFAULT_ACCURACY,
+    extra: list[Column] | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group over non-null values.
 
-    Returns ``keys + [n] + names``; groups without a non-null value are absent.
+    Returns ``keys + [n] + names`` plus any ``extra`` aggregates computed in the
+    same grouped pass.  Every group of ``df`` appears; quantiles are null for a
+    group without a non-null value.
     """
     if len(probs) != len(names):
         raise ValueError("one name per probability")
@@ -49,69 +52,75 @@ def exact_quantiles(
     small_n = 4 * accuracy
     sketch_probs = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
 
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    base = df.withColumn("_v", F.col(value).cast("double"))
 
     stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("_v").alias("n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", sketch_probs, accuracy).alias("_sk"),
+        *(extra or []),
     )
+    # A small group is resolved from one bracket holding all its values (index 0);
+    # a large group gets one sketch bracket per probability (index i).
     small = F.col("n") <= small_n
-    brackets = stats.select(
+    brackets = stats.where(F.col("n") > 0).select(
         *keys,
         "n",
-        F.array(*[F.when(small, F.col("_min")).otherwise(F.col("_sk")[i]) for i in range(nprob)]).alias("_lo"),
-        F.array(*[F.when(small, F.col("_max")).otherwise(F.col("_sk")[nprob + i]) for i in range(nprob)]).alias("_hi"),
+        F.when(small, F.array(F.col("_min"))).otherwise(
+            F.array(*[F.col("_sk")[i] for i in range(nprob)])
+        ).alias("_lo"),
+        F.when(small, F.array(F.col("_max"))).otherwise(
+            F.array(*[F.col("_sk")[nprob + i] for i in range(nprob)])
+        ).alias("_hi"),
     )
 
-    emitted = base.join(brackets, keys).select(
+    emitted = base.where(F.col("_v").isNotNull()).join(brackets, keys).select(
         *keys,
         "n",
         F.explode(
             F.transform(
-                F.filter(F.sequence(F.lit(0), F.lit(nprob - 1)), lambda i: F.col("_v") <= F.col("_hi")[i]),
+                F.filter(F.sequence(F.lit(0), F.size("_hi") - 1), lambda i: F.col("_v") <= F.col("_hi")[i]),
                 lambda i: F.struct(
-                    i.alias("p"),
+                    i.alias("b"),
                     F.when(F.col("_v") >= F.col("_lo")[i], F.col("_v")).alias("w"),
                 ),
             )
         ).alias("_e"),
     )
-    buckets = emitted.groupBy(*keys, "n", F.col("_e.p").alias("p"), F.col("_e.w").alias("w")).agg(
+    buckets = emitted.groupBy(*keys, "n", F.col("_e.b").alias("b"), F.col("_e.w").alias("w")).agg(
         F.count(F.lit(1)).alias("c")
     )
 
-    w = Window.partitionBy(*keys, "p").orderBy(F.col("w").asc_nulls_first()).rowsBetween(
+    win = Window.partitionBy(*keys, "b").orderBy(F.col("w").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    h = prob_arr[F.col("p")] * (F.col("n") - 1)
-    ranked = buckets.withColumn("cum", F.sum("c").over(w)).withColumns(
-        {
-            "prev": F.col("cum") - F.col("c"),
-            "k0": F.floor(h),
-            "frac": h - F.floor(h),
-        }
-    ).withColumn("k1", F.least(F.col("k0") + 1, F.col("n") - 1))
-
-    def at_rank(k: str):
-        return (F.col("prev") <= F.col(k)) & (F.col(k) < F.col("cum"))
+    ranked = buckets.withColumn("cum", F.sum("c").over(win)).withColumn("prev", F.col("cum") - F.col("c"))
 
     aggs = []
-    for i in range(nprob):
-        aggs.append(F.max(F.when((F.col("p") == i) & at_rank("k0"), F.col("w"))).alias(f"_a{i}"))
-        aggs.append(F.max(F.when((F.col("p") == i) & at_rank("k1"), F.col("w"))).alias(f"_b{i}"))
-        aggs.append(F.max(F.when(F.col("p") == i, F.col("frac"))).alias(f"_f{i}"))
-    per_group = ranked.groupBy(*keys, "n").agg(*aggs)
-    return per_group.select(
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        k0 = F.floor(h)
+        k1 = F.least(k0 + 1, F.col("n") - 1)
+        bucket = F.when(F.col("n") <= small_n, F.lit(0)).otherwise(F.lit(i))
+        here = F.col("b") == bucket
+
+        def at(k):
+            return here & (F.col("prev") <= k) & (k < F.col("cum"))
+
+        aggs.append(F.max(F.when(at(k0), F.col("w"))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(at(k1), F.col("w"))).alias(f"_b{i}"))
+        aggs.append(F.max(h - k0).alias(f"_f{i}"))
+    per_group = ranked.groupBy(*keys).agg(*aggs)
+    quant = per_group.select(
         *keys,
-        "n",
         *[
             (F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(names[i])
             for i in range(nprob)
         ],
     )
+    extra_names = [c for c in stats.columns if c not in set(keys) | {"n", "_min", "_max", "_sk"}]
+    return stats.join(quant, keys, "left").select(*keys, "n", *names, *extra_names)
 
 
 def approx_quantiles(

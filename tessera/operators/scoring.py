@@ -10,6 +10,7 @@ scoring adds no shuffle at all; the only joins are against size-checked limits.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,20 @@ def linear_specs(models: list[ModelDef], model_weights: DataFrame, version: int
     return specs
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(x: float | None) -> str:
+    """A Spark SQL double literal (null, infinities and NaN included)."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
+    if math.isnan(x) or math.isinf(x):
+        return f"CAST('{x}' AS DOUBLE)"
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
 def entity_wide(dedup: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """One row per entity with one positional column per listed feature name.
 
@@ -110,21 +125,28 @@ def entity_wide(dedup: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str
         "entity", "FeatureName_io", F.coalesce(F.col("value"), F.lit(float("nan"))).alias("v")
     )
     wide = marked.groupBy("entity").pivot("FeatureName_io", names).agg(F.first("v"))
-    return wide.select("entity", *[F.col(f"`{n}`").alias(alias[n]) for n in names]), alias
+    return wide.toDF("entity", *[alias[n] for n in names]), alias
+
+
+def _value_sql(c: str) -> str:
+    """SQL for the reading in a wide column: null when absent or present with a null value."""
+    return f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
 
 
 def _value(c: str) -> Column:
-    """The reading in a wide column: null when absent or when present with a null value."""
-    return F.when(~F.isnan(F.col(c)), F.col(c))
+    return F.expr(_value_sql(c))
 
 
-def linear_prediction(spec: OutputSpec, alias: dict[str, str]) -> Column:
-    """``intercept + sum(w * coalesce(value, fill))`` as plain column arithmetic."""
-    total = F.lit(spec.intercept if spec.intercept is not None else 0.0).cast("double")
+def linear_prediction_sql(spec: OutputSpec, alias: dict[str, str]) -> str:
+    """SQL for ``intercept + sum(w * coalesce(value, fill))``; a null term contributes 0.
+
+    Models are compiled to one SQL text that the JVM parses once, instead of
+    thousands of individual column objects.
+    """
+    parts = [sql_double(spec.intercept if spec.intercept is not None else 0.0)]
     for name, w, fill in spec.terms:
-        value = F.coalesce(_value(alias[name]), F.lit(fill).cast("double"))
-        total = total + F.coalesce(F.lit(w).cast("double") * value, F.lit(0.0))
-    return total
+        parts.append(f"coalesce({sql_double(w)} * coalesce({_value_sql(alias[name])}, {sql_double(fill)}), 0D)")
+    return "(" + " + ".join(parts) + ")"
 
 
 def entity_machines(dedup: DataFrame) -> DataFrame:
@@ -136,17 +158,13 @@ def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity and model, the model's input values in catalog order (nulls where missing)."""
     names = list(dict.fromkeys(n for m in models for n in m.inputs))
     wide, alias = entity_wide(dedup, names)
-    per_model = F.array(
-        *[
-            F.struct(
-                F.lit(m.name).alias("model_name"),
-                F.array(*[_value(alias[n]) for n in m.inputs]).cast("array<double>").alias("inputs"),
-            )
-            for m in models
-        ]
-    )
+    per_model = "array(" + ", ".join(
+        f"named_struct('model_name', {sql_string(m.name)}, 'inputs', "
+        f"CAST(array({', '.join(_value_sql(alias[n]) for n in m.inputs)}) AS ARRAY<DOUBLE>))"
+        for m in models
+    ) + ")"
     return (
-        wide.select("entity", F.explode(per_model).alias("m"))
+        wide.select("entity", F.explode(F.expr(per_model)).alias("m"))
         .select("entity", F.col("m.model_name").alias("model_name"), F.col("m.inputs").alias("inputs"))
         .withColumn("n_missing", F.size(F.filter("inputs", lambda x: x.isNull())))
     )
@@ -156,19 +174,13 @@ def score_entities(dedup: DataFrame, specs: list[OutputSpec], with_machine: bool
     """Per entity and spec: prediction, whether the output was measured, and its value."""
     names = list(dict.fromkeys([n for s in specs for n, _, _ in s.terms] + [s.output for s in specs]))
     wide, alias = entity_wide(dedup, names)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(s.model).alias("model_name"),
-                F.lit(s.output).alias("output_name"),
-                linear_prediction(s, alias).alias("prediction"),
-                F.col(alias[s.output]).isNotNull().alias("observed"),
-                _value(alias[s.output]).alias("actual"),
-            )
-            for s in specs
-        ]
-    )
-    scored = wide.select("entity", F.explode(rows).alias("s")).select("entity", "s.*")
+    rows = "array(" + ", ".join(
+        f"named_struct('model_name', {sql_string(s.model)}, 'output_name', {sql_string(s.output)}, "
+        f"'prediction', {linear_prediction_sql(s, alias)}, "
+        f"'observed', {alias[s.output]} IS NOT NULL, 'actual', {_value_sql(alias[s.output])})"
+        for s in specs
+    ) + ")"
+    scored = wide.select("entity", F.explode(F.expr(rows)).alias("s")).select("entity", "s.*")
     if with_machine:
         scored = scored.join(entity_machines(dedup), "entity")
     return scored
@@ -207,10 +219,8 @@ def mask_unobserved(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity, the catalog outputs it has no reading for (a null reading counts as measured)."""
     outputs = list(dict.fromkeys(o for m in models for o in m.outputs))
     wide, alias = entity_wide(dedup, outputs)
-    missing = F.filter(
-        F.array(*[F.when(F.col(alias[o]).isNull(), F.lit(o)) for o in outputs]).cast("array<string>"),
-        lambda o: o.isNotNull(),
-    )
+    listed = "array(" + ", ".join(f"CASE WHEN {alias[o]} IS NULL THEN {sql_string(o)} END" for o in outputs) + ")"
+    missing = F.filter(F.expr(listed).cast("array<string>"), lambda o: o.isNotNull())
     return wide.select("entity", F.explode(missing).alias("FeatureName_io"))
 
 
@@ -247,8 +257,8 @@ def prediction_report(
     for s in specs:
         lim = limits.get(s.output)
         with_limits.append((s, None if lim is None else lim["lower_limit"], None if lim is None else lim["upper_limit"]))
-    lim_map_lo = F.create_map(*[x for s, lo, _ in with_limits for x in (F.lit(s.output), F.lit(lo).cast("double"))])
-    lim_map_hi = F.create_map(*[x for s, _, hi in with_limits for x in (F.lit(s.output), F.lit(hi).cast("double"))])
+    lim_map_lo = F.expr("map(" + ", ".join(f"{sql_string(s.output)}, {sql_double(lo)}" for s, lo, _ in with_limits) + ")")
+    lim_map_hi = F.expr("map(" + ", ".join(f"{sql_string(s.output)}, {sql_double(hi)}" for s, _, hi in with_limits) + ")")
     scored = score_entities(dedup, specs, with_machine=True)
     pred = F.when(F.col("observed"), F.col("prediction"))
     lo = lim_map_lo[F.col("output_name")]

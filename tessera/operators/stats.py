@@ -50,16 +50,17 @@ def readings_profile(readings: DataFrame) -> DataFrame:
 
 def describe_features(dedup: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per feature."""
-    moments = dedup.groupBy("FeatureName_io").agg(
-        F.count("value").alias("count"),
+    moments = [
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+    ]
+    quarts = exact_quantiles(
+        dedup, ["FeatureName_io"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], extra=moments
     )
-    quarts = exact_quantiles(dedup, ["FeatureName_io"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    return moments.join(quarts.drop("n"), "FeatureName_io", "left").select(
-        "FeatureName_io", "count", "mean", "std", "min", "q1", "median", "q3", "max"
+    return quarts.select(
+        "FeatureName_io", F.col("n").alias("count"), "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
 
