@@ -10,7 +10,7 @@ matches.  Because an edit touches *all* rows of its key, the log forms a forest:
 
 The rows an edit touches are the added rows in its subtree, and a row's final
 key is the key of its root.  Both come from pointer jumping (``O(log depth)``
-rounds of joins, each checkpointed to cut lineage), so the log is never
+rounds of joins, each written to the checkpoint folder to cut lineage), so the log is never
 replayed in one task.  The "next edit on a key" lookup is a window per key
 split into edit-id buckets, so a key edited very often is still spread over
 many tasks.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import materialize
 
 BUCKET = 1 << 16
 
@@ -97,13 +97,13 @@ def resolve_forest(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round doubles the jump ``j`` and adds the weights of nodes whose jump
     lands here; ``r`` jumps with roots pointing at themselves and ends at the root.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     cur = nodes.select(
         "node",
         F.col("parent").alias("j"),
         F.coalesce(F.col("parent"), F.col("node")).alias("r"),
         F.col("w").cast("bigint").alias("d"),
-    ).checkpoint()
+    )
+    cur = materialize(cur, "edit-forest")
     for _ in range(max_rounds):
         if cur.where(F.col("j").isNotNull()).limit(1).count() == 0:
             break
@@ -121,7 +121,7 @@ def resolve_forest(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                 (F.col("d") + F.coalesce(F.col("_in"), F.lit(0))).alias("d"),
             )
         )
-        cur = nxt.checkpoint()
+        cur = materialize(nxt, "edit-forest")
     return cur.select("node", F.col("r").alias("root"), F.col("d").alias("rows"))
 
 

@@ -64,9 +64,13 @@ def exact_quantiles(
     # A small group is resolved from one bracket holding all its values (index 0);
     # a large group gets one sketch bracket per probability (index i).
     small = F.col("n") <= small_n
-    brackets = stats.where(F.col("n") > 0).select(
+    extra_names = [c for c in stats.columns if c not in set(keys) | {"n", "_min", "_max", "_sk"}]
+    # One table serves both the bracket join and the final result, so the grouped
+    # pass above runs once and its shuffle is reused.
+    brackets = stats.select(
         *keys,
         "n",
+        *extra_names,
         F.when(small, F.array(F.col("_min"))).otherwise(
             F.array(*[F.col("_sk")[i] for i in range(nprob)])
         ).alias("_lo"),
@@ -75,7 +79,7 @@ def exact_quantiles(
         ).alias("_hi"),
     )
 
-    emitted = base.where(F.col("_v").isNotNull()).join(brackets, keys).select(
+    emitted = base.where(F.col("_v").isNotNull()).join(brackets.where(F.col("n") > 0), keys).select(
         *keys,
         "n",
         F.explode(
@@ -119,8 +123,7 @@ def exact_quantiles(
             for i in range(nprob)
         ],
     )
-    extra_names = [c for c in stats.columns if c not in set(keys) | {"n", "_min", "_max", "_sk"}]
-    return stats.join(quant, keys, "left").select(*keys, "n", *names, *extra_names)
+    return brackets.join(quant, keys, "left").select(*keys, "n", *names, *extra_names)
 
 
 def approx_quantiles(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -112,7 +112,9 @@ def sql_double(x: float | None) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def entity_wide(dedup: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+def entity_wide(
+    dedup: DataFrame, names: list[str], with_machine: bool = False
+) -> tuple[DataFrame, dict[str, str]]:
     """One row per entity with one positional column per listed feature name.
 
     A reading present with a null value is kept as NaN so it stays distinct from an
@@ -122,10 +124,16 @@ def entity_wide(dedup: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str
     """
     alias = {n: f"_f{i}" for i, n in enumerate(names)}
     marked = dedup.select(
-        "entity", "FeatureName_io", F.coalesce(F.col("value"), F.lit(float("nan"))).alias("v")
+        "entity", "FeatureName_io", F.coalesce(F.col("value"), F.lit(float("nan"))).alias("v"), "machine"
     )
-    wide = marked.groupBy("entity").pivot("FeatureName_io", names).agg(F.first("v"))
-    return wide.toDF("entity", *[alias[n] for n in names]), alias
+    keys = ["entity"]
+    if with_machine:
+        # The entity's machine rides along as a grouping column.  The window reads
+        # rows already clustered and ordered by entity, so it adds no shuffle.
+        marked = marked.withColumn("machine", F.min("machine").over(Window.partitionBy("entity")))
+        keys.append("machine")
+    wide = marked.groupBy(*keys).pivot("FeatureName_io", names).agg(F.first("v"))
+    return wide.toDF(*keys, *[alias[n] for n in names]), alias
 
 
 def _value_sql(c: str) -> str:
@@ -173,17 +181,15 @@ def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
 def score_entities(dedup: DataFrame, specs: list[OutputSpec], with_machine: bool = False) -> DataFrame:
     """Per entity and spec: prediction, whether the output was measured, and its value."""
     names = list(dict.fromkeys([n for s in specs for n, _, _ in s.terms] + [s.output for s in specs]))
-    wide, alias = entity_wide(dedup, names)
+    wide, alias = entity_wide(dedup, names, with_machine)
     rows = "array(" + ", ".join(
         f"named_struct('model_name', {sql_string(s.model)}, 'output_name', {sql_string(s.output)}, "
         f"'prediction', {linear_prediction_sql(s, alias)}, "
         f"'observed', {alias[s.output]} IS NOT NULL, 'actual', {_value_sql(alias[s.output])})"
         for s in specs
     ) + ")"
-    scored = wide.select("entity", F.explode(F.expr(rows)).alias("s")).select("entity", "s.*")
-    if with_machine:
-        scored = scored.join(entity_machines(dedup), "entity")
-    return scored
+    keys = ["entity", "machine"] if with_machine else ["entity"]
+    return wide.select(*keys, F.explode(F.expr(rows)).alias("s")).select(*keys, "s.*")
 
 
 def score_models(dedup: DataFrame, models: list[ModelDef], model_weights: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ingest as ig
-from tessera.session import ensure_checkpoint_dir, work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.csv import csv_cells
 from tessera.sources.feed_store import FeedStore
 from tessera.sources.tables import Tables
@@ -95,16 +95,16 @@ def process_arrivals(
     """Ingest the given arrivals into ``store``; returns the outcomes of the new ones.
 
     Arrivals already audited are skipped, so repeated notifications and replays
-    add nothing.  The outcomes are checkpointed once (to the session's
-    checkpoint folder) because staging, publishing, audit and outbox all read them.
+    add nothing.  Parsed files and outcomes are written once to the session's
+    checkpoint folder because staging, publishing, audit and outbox all read them.
     """
-    ensure_checkpoint_dir(spark)
     fresh_arrivals = arrivals.join(store.processed_ids(), "arrival_id", "left_anti")
     wanted = ig.normalized_arrivals(fresh_arrivals).select("archive_path").distinct()
-    parsed = ig.parsed_feed_files(feed_files.join(wanted, "archive_path", "left_semi")).checkpoint()
-    outcomes = ig.arrival_outcomes(
-        fresh_arrivals, feed_files, feed_registry, config_items, validation_rules, parsed
-    ).checkpoint()
+    parsed = materialize(ig.parsed_feed_files(feed_files.join(wanted, "archive_path", "left_semi")), "parsed-feeds")
+    outcomes = materialize(
+        ig.arrival_outcomes(fresh_arrivals, feed_files, feed_registry, config_items, validation_rules, parsed),
+        "arrival-outcomes",
+    )
     loaded = outcomes.where(F.col("outcome").isin("published", "staged", "failed") & F.col("table_name").isNotNull())
     staged_cells = loaded.select("env", "table_name", "arrival_id", "archive_path").join(
         csv_cells(parsed), "archive_path"

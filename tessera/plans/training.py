@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import scoring as sc
 from tessera.operators import training as tr
 from tessera.plans.readings import load_dedup
-from tessera.session import ensure_checkpoint_dir, work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.tables import Tables
 
 
@@ -33,10 +33,9 @@ def split_train_test(
 
 
 def _split(spark: SparkSession, base_dir: str, model: str = tr.DEFAULT_MODEL) -> tuple[DataFrame, sc.ModelDef]:
-    """The split training matrix, checkpointed because every fit reads it many times."""
-    ensure_checkpoint_dir(spark)
+    """The split training matrix, written once because every fit reads it many times."""
     m = _model(spark, base_dir, model)
-    split = tr.split_train_test(tr.training_matrix(load_dedup(spark, base_dir), m)).checkpoint()
+    split = materialize(tr.split_train_test(tr.training_matrix(load_dedup(spark, base_dir), m)), "training-split")
     return split, m
 
 
