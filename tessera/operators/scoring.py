@@ -141,10 +141,6 @@ def _value_sql(c: str) -> str:
     return f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
 
 
-def _value(c: str) -> Column:
-    return F.expr(_value_sql(c))
-
-
 def linear_prediction_sql(spec: OutputSpec, alias: dict[str, str]) -> str:
     """SQL for ``intercept + sum(w * coalesce(value, fill))``; a null term contributes 0.
 
@@ -157,11 +153,6 @@ def linear_prediction_sql(spec: OutputSpec, alias: dict[str, str]) -> str:
     return "(" + " + ".join(parts) + ")"
 
 
-def entity_machines(dedup: DataFrame) -> DataFrame:
-    """Each entity's machine: the smallest non-null one among its readings."""
-    return dedup.groupBy("entity").agg(F.min("machine").alias("machine"))
-
-
 def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity and model, the model's input values in catalog order (nulls where missing)."""
     names = list(dict.fromkeys(n for m in models for n in m.inputs))

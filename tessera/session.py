@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
-# sides, partition coalescing, skew splitting), a fixed zone for timestamps and
-# Arrow for the few vectorised Python steps.
+# sides, partition coalescing, skew splitting), a fixed zone for timestamps,
+# Arrow for the few vectorised Python steps and a disk-backed streaming state store.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +23,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (first readings per file and key) grows with the data; RocksDB
+    # keeps it on local disk with only a cache in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
