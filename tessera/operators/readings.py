@@ -7,8 +7,10 @@ number.  The operators below turn them into typed long rows keyed by
 
 Everything is a narrow projection or filter except where a key is needed:
 de-duplication aggregates on ``(entity, FeatureName_io)`` with map-side partial
-aggregation, and group rules and exclusions are compiled or broadcast because they
-are small configuration.
+aggregation, so even a file holding a large share of all rows is spread over its
+settings, and later per-file steps shuffle only the de-duplicated rows, which are
+bounded by one export's settings.  Group rules and exclusions are compiled or
+broadcast because they are small configuration.
 """
 
 from __future__ import annotations
@@ -172,26 +174,32 @@ def classify_features(readings: DataFrame, group_rules: DataFrame) -> DataFrame:
     )
 
 
+def narrow_scan(df: DataFrame) -> bool:
+    """True when the scan yields fewer partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def grouped_readings(
     readings: DataFrame,
     group_rules: DataFrame,
     feature_exclusions: DataFrame,
-    partition_by_entity: bool = True,
+    spread: bool = True,
 ) -> DataFrame:
     """Clean readings with group and ``FeatureName_io``, excluded settings removed.
 
-    With ``partition_by_entity`` the rows are hash-partitioned by entity right
-    after the value filter.  Key derivation then runs on every shuffle partition,
-    and the per-file steps that follow (de-duplication, the per-file feature map,
-    scoring) find their input already clustered and add no further shuffle.
+    When the scan is narrower than the cluster (a table stored as one file with
+    few row groups) and ``spread`` is set, the rows are hash-partitioned by
+    ``(entity, FeatureName_io)``: the work after the scan then uses every core and
+    de-duplication reuses the partitioning, so no shuffle is added.  A file holding
+    a large share of the rows is still spread over its settings.  Wide scans are
+    left alone; de-duplication shuffles on the same keys after map-side combining.
     """
     rule = group_rule_expr(group_rules)
     kept = readings.where(~rejected_by_pattern("Value"))
-    if partition_by_entity:
-        kept = kept.repartition(tx.base_name("FileName"))
+    spread_now = spread and not readings.isStreaming and narrow_scan(kept)
     labelled = with_reading_keys(kept).withColumn("group_name", rule.getField("group_name"))
     excluded = bounded_broadcast(feature_exclusions.select("group_name", "feature_name").distinct())
-    return (
+    out = (
         labelled.join(excluded, ["group_name", "feature_name"], "left_anti")
         .select(
             "entity",
@@ -203,6 +211,9 @@ def grouped_readings(
             tx.parse_decimal("Value").alias("value"),
         )
     )
+    if spread_now:
+        out = out.repartition(out.sparkSession.sparkContext.defaultParallelism, "entity", "FeatureName_io")
+    return out
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

@@ -4,8 +4,8 @@ Readings reach the scorer pivoted to one row per instrument file (``entity``) wi
 one column per feature name the catalog needs.  Model definitions and their
 version-1 linear weights are small configuration: they are collected once
 (size-checked) and compiled into plain column arithmetic, so every entity row
-evaluates all models inside generated code.  On entity-partitioned readings
-scoring adds no shuffle at all; the only joins are against size-checked limits.
+evaluates all models inside generated code.  Scoring adds one shuffle of the
+de-duplicated rows by entity and no join.
 """
 
 from __future__ import annotations
@@ -119,8 +119,10 @@ def entity_wide(
 
     A reading present with a null value is kept as NaN so it stays distinct from an
     absent reading (null); cleaned values are never NaN.  The pivot has an explicit
-    value list, so it needs no discovery pass, and on entity-partitioned input it
-    adds no shuffle.  Positional aliases keep dotted or case-different names safe.
+    value list, so it needs no discovery pass; it shuffles the de-duplicated rows
+    once by entity (the machine window reuses that partitioning), and the rows of
+    one entity are bounded by one export's settings.  Positional aliases keep
+    dotted or case-different names safe.
     """
     alias = {n: f"_f{i}" for i, n in enumerate(names)}
     marked = dedup.select(
@@ -128,8 +130,8 @@ def entity_wide(
     )
     keys = ["entity"]
     if with_machine:
-        # The entity's machine rides along as a grouping column.  The window reads
-        # rows already clustered and ordered by entity, so it adds no shuffle.
+        # The entity's machine rides along as a grouping column; the window and the
+        # pivot share one partitioning by entity.
         marked = marked.withColumn("machine", F.min("machine").over(Window.partitionBy("entity")))
         keys.append("machine")
     wide = marked.groupBy(*keys).pivot("FeatureName_io", names).agg(F.first("v"))
