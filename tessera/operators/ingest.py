@@ -428,3 +428,15 @@ def publish_feeds(outcomes: DataFrame, cells: DataFrame) -> DataFrame:
     """Final live-table contents: the cells of each table's last published file."""
     last = last_published(outcomes)
     return last.join(cells, "archive_path").select("env", "table_name", "arrival_id", "row_no", "column_name", "value")
+
+
+def feed_outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Per normalized environment and feed: arrivals and how many ended in each outcome."""
+    return outcomes.groupBy("env", "feed").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("outcome") == "published").alias("published"),
+        F.count_if(F.col("outcome") == "staged").alias("staged"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+    )

@@ -83,6 +83,11 @@ def publish_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.publish_feeds(_outcomes(spark, base_dir, parsed), csv_cells(parsed))
 
 
+def feed_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per environment and feed: arrivals, outcomes and rows loaded, for operations review."""
+    return ig.feed_outcome_summary(_outcomes(spark, base_dir))
+
+
 def process_arrivals(
     spark: SparkSession,
     store: FeedStore,

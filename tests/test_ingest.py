@@ -135,3 +135,13 @@ def test_failed_arrival_leaves_live_tables(spark, sf_small):
     assert outcomes.where("outcome = 'rejected' AND reason IS NULL").count() == 0
     assert outcomes.where("outcome IN ('published', 'staged') AND rows_loaded IS NULL").count() == 0
     assert outcomes.where(F.col("outcome") == "failed").where(F.col("reason").isNull()).count() == 0
+
+
+def test_outcome_summary_adds_up(spark, sf_small):
+    outcomes = jobs.ingest_feed(spark, sf_small)
+    summary = jobs.feed_outcome_summary(spark, sf_small).collect()
+    assert sum(r.arrivals for r in summary) == outcomes.count()
+    for r in summary:
+        assert r.arrivals == r.published + r.staged + r.failed + r.rejected
+    by_outcome = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    assert sum(r.published for r in summary) == by_outcome.get("published", 0)
