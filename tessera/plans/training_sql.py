@@ -1,14 +1,23 @@
-"""Reference SQL (DuckDB dialect) for the training matrix in :mod:`tessera.plans.training`."""
+"""Reference SQL (DuckDB dialect) for the training jobs in :mod:`tessera.plans.training`."""
 
 from tessera.plans.readings_sql import _PIPE
 from tessera.plans.scoring_sql import _CATALOG
 
-TRAINING_MATRIX_SQL = _PIPE + "," + _CATALOG + """,
+_MATRIX = _PIPE + "," + _CATALOG + """,
 m AS (SELECT * FROM cat WHERE model_name = 'beam_mp_align'),
 mi AS (SELECT generate_subscripts(inputs, 1) AS i, unnest(inputs) AS name FROM m),
 ents AS (SELECT DISTINCT entity FROM dedup),
 v AS (SELECT e.entity, mi.i, d.value FROM ents e CROSS JOIN mi
       LEFT JOIN dedup d ON d.entity = e.entity AND d.FeatureName_io = mi.name),
 f AS (SELECT entity, list(value ORDER BY i) AS features, count(value) = count(*) AS complete FROM v GROUP BY entity),
-l AS (SELECT d.entity, d.value AS label FROM dedup d, m WHERE d.FeatureName_io = m.outputs[1])
-SELECT f.entity, f.features, l.label FROM f JOIN l USING (entity) WHERE f.complete AND l.label IS NOT NULL"""
+l AS (SELECT d.entity, d.value AS label FROM dedup d, m WHERE d.FeatureName_io = m.outputs[1]),
+tm AS (SELECT f.entity, f.features, l.label FROM f JOIN l USING (entity) WHERE f.complete AND l.label IS NOT NULL)"""
+
+TRAINING_MATRIX_SQL = _MATRIX + """
+SELECT entity, features, label FROM tm"""
+
+# A file is a test row when the first 32 bits of md5('123:' || entity), scaled to
+# [0, 1), fall below the test share 0.3.
+SPLIT_TRAIN_TEST_SQL = _MATRIX + """
+SELECT entity, CAST(('0x' || substr(md5('123:' || entity), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.3 AS is_test
+FROM tm"""

@@ -21,6 +21,12 @@ def test_training_matrix_matches_sql(spark, data_root, folder):
     assert_matches(jobs.training_matrix(spark, base), sql.TRAINING_MATRIX_SQL, base)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_matches_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    assert_matches(jobs.split_train_test(spark, base), sql.SPLIT_TRAIN_TEST_SQL, base)
+
+
 def test_split_is_reproducible_and_balanced(spark, sf_small):
     a = {r.entity: r.is_test for r in jobs.split_train_test(spark, sf_small).collect()}
     b = {r.entity: r.is_test for r in jobs.split_train_test(spark, sf_small).repartition(5).collect()}
