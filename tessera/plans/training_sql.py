@@ -21,3 +21,14 @@ SELECT entity, features, label FROM tm"""
 SPLIT_TRAIN_TEST_SQL = _MATRIX + """
 SELECT entity, CAST(('0x' || substr(md5('123:' || entity), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.3 AS is_test
 FROM tm"""
+
+# Each feature position scaled by the minimum and maximum over training rows; a
+# constant position scales to 0.
+MINMAX_SCALE_SQL = _MATRIX + """,
+s AS (SELECT entity, features,
+             CAST(('0x' || substr(md5('123:' || entity), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.3 AS is_test FROM tm),
+pos AS (SELECT entity, is_test, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM s),
+b AS (SELECT i, min(x) AS lo, max(x) AS hi FROM pos WHERE NOT is_test GROUP BY i)
+SELECT entity, is_test,
+       list(CASE WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END ORDER BY i) AS scaled
+FROM pos JOIN b USING (i) GROUP BY entity, is_test"""

@@ -21,6 +21,12 @@ def test_training_matrix_matches_sql(spark, data_root, folder):
     assert_matches(jobs.training_matrix(spark, base), sql.TRAINING_MATRIX_SQL, base)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_minmax_matches_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    assert_matches(jobs.minmax_scale(spark, base), sql.MINMAX_SCALE_SQL, base)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_split_matches_sql(spark, data_root, folder):
     base = os.path.join(data_root, folder)
