@@ -14,7 +14,6 @@ from tessera.operators import ingest as ig
 from tessera.plans import ingest as jobs
 from tessera.plans import ingest_sql as sql
 from tessera.sources.csv import NULL_TOKENS, parse_csv_bytes
-from tessera.sources.feed_store import FeedStore
 from tests.oracle import assert_matches, spark_rows
 
 CASES = [
