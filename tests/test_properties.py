@@ -124,3 +124,19 @@ def test_live_table_reads_latest_version(spark):
     )
     store.publish(log)
     assert [r.value for r in store.live_table("prod", "t").collect()] == ["new"]
+
+
+def test_layout_does_not_change_results(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rules, excl = _rules(spark, data_root)
+    readings = spark.read.schema(READINGS_SCHEMA).parquet(os.path.join(base, "readings.parquet"))
+    wide_copy = tempfile.mkdtemp(prefix="wide-readings-")
+    readings.repartition(32).write.mode("overwrite").parquet(wide_copy)
+    wide = spark.read.schema(READINGS_SCHEMA).parquet(wide_copy)
+    assert not rd.narrow_scan(wide.where("true"))
+    results = [
+        spark_rows(rd.dedup_readings(rd.grouped_readings(src, rules, excl, spread=spread)))[1]
+        for src in (readings, wide)
+        for spread in (True, False)
+    ]
+    assert all(r == results[0] for r in results[1:])
