@@ -20,14 +20,16 @@ MODULES = [readings, scoring, training, ingest, books, arrays, reading_stream, i
 
 
 def available_jobs() -> dict:
-    """Public functions whose first two parameters are ``spark`` and ``base_dir``."""
+    """Public functions taking ``(spark, base_dir)`` whose other parameters have defaults."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_default = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "base_dir"] and rest_default:
                 jobs.setdefault(name, fn)
     return jobs
 
