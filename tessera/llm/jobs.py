@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, language, quality, repair, shards, simhash
+from tessera.llm import bpe, decontaminate, language, quality, repair, repeats, shards, simhash
 from tessera.session import work_dir
 
 
@@ -33,6 +33,12 @@ def list_digest(items: Column) -> Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
+def strip_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that start in two places or more."""
+    found = repeats.remove_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
 def predict_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document by rank-order profiles learned on three quarters of them."""
     documents = table(spark, base_dir, "documents").select("doc_id", "text", "lang")

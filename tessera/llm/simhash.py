@@ -117,15 +117,27 @@ def _links(codes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(codes[apart].view(np.int64)), pa.array(codes[labels[apart]].view(np.int64))], ["a", "b"])
 
 
-def fingerprint_links(codes: DataFrame, distance: int = 2, run_rows: int = 8192) -> DataFrame:
+def fingerprint_links(codes: DataFrame, distance: int = 2, run_rows: int = 65_536) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``distance`` bits apart.
 
     ``codes`` has one distinct column ``code``.  Not every close pair is listed: within a run,
     each entry is linked to one other of its group, which connects the same entries.
+
+    A run holds about ``run_rows`` entries.  Larger runs take longer to search but get fewer
+    visits: an entry visits the runs whose shared bits it nearly has, a number that grows with
+    the square of the logarithm of the number of runs.
     """
     ranked = materialize(codes.select("code", _gray_rank(F.col("code")).alias("rank")), "fingerprints")
     runs = min(MAX_RUNS, -(-ranked.count() // run_rows)) or 1
-    entries = materialize(ranked.repartitionByRange(runs, "rank").select("code", "rank", F.spark_partition_id().alias("run")), "fingerprint-runs")
+    shares = [i / runs for i in range(1, runs)]
+    cuts = np.array(ranked.agg(F.percentile_approx("rank", shares, 10 * runs)).first()[0] if shares else [], np.int64)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = np.searchsorted(cuts, batch.column("rank").to_numpy()).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(run)], ["code", "rank", "run"])
+
+    entries = materialize(ranked.mapInArrow(cut, "code long, rank long, run int"), "fingerprint-runs")
     directory = entries.groupBy("run").agg(F.bit_and("code").alias("all"), F.bit_or("code").alias("any")).orderBy("run").toPandas()
     names = directory["run"].to_numpy(np.int32)
     every, some = (directory[c].to_numpy(np.int64).view(np.uint64) for c in ("all", "any"))
