@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, language, quality, repair, repeats, shards, simhash
+from tessera.llm import bpe, decontaminate, language, neighbours, quality, repair, repeats, shards, simhash
 from tessera.session import work_dir
 
 
@@ -96,3 +96,8 @@ def mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in eight shards that hold the sources in proportion."""
     rows = shards.interleave_shards(table(spark, base_dir, "documents"))
     return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
