@@ -213,7 +213,8 @@ def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56, steps: i
         asked = held.select("id", "near").mapInArrow(spread, "block int, query long, id long")
         reached = asked.select("block", "id").distinct().join(graph.select("id", "near"), "id")
         own = asked.select("block", F.col("query").alias("id"))
-        needed = reached.select("block", "near").mapInArrow(list_all, "block int, id long").union(own).union(asked.select("block", "id")).select(F.col("block").alias("to"), "id").distinct()
+        # Together, a block's lists name each node once.
+        needed = reached.select("block", "near").repartition("block").mapInArrow(list_all, "block int, id long").union(own).union(asked.select("block", "id")).select(F.col("block").alias("to"), "id").distinct()
         known = needed.join(graph.select("id", "vec", "near"), "id")
         held = materialize(asked.groupBy("block").cogroup(known.groupBy("to")).applyInArrow(step, "id long, near binary, score binary"), "greedy-search")
     return held
