@@ -48,7 +48,7 @@ def _block(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarra
 
 
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
-    """A value made once per Python worker and kept for its later tasks.
+    """A value made once per worker process and kept for its later tasks.
 
     Task functions travel by value, so their module globals start anew in every task; a
     module object of its own in ``sys.modules`` lasts as long as the worker process.
