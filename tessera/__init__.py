@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from tessera.session import build_session, work_dir
 
-# Functions that run inside Python tasks (CSV-object parsing, solving systems,
+# Functions that run inside tasks (CSV-object parsing, solving systems,
 # writing report files) are shipped with the task instead of being imported by
 # name, so workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m tessera <job> <base_dir> <output_path> [--master local[8]]
+    spark-submit tessera/__main__.py <job> <base_dir> <output_path> [--master local[8]]
 
 ``<job>`` is any job function of ``tessera.plans`` or ``tessera.streaming`` that
 takes ``(spark, base_dir)``, for example ``prediction_report`` or ``ingest_feed``.
@@ -35,7 +35,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m tessera", description="Run one tessera job.")
+    parser = argparse.ArgumentParser(description="Run one tessera job.")
     parser.add_argument("job", help="job name, or 'list' to print the available jobs")
     parser.add_argument("base_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")

@@ -1,7 +1,7 @@
 """Column helpers for paths, names and text.
 
 All helpers build native Spark expressions, so they run inside whole-stage code
-generation; none of them is a Python UDF.
+generation; none of them is a user-defined function.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _BACKSLASH_RE = r"\\"
 
 # A decimal number with optional sign, point and exponent, as instruments export it.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -107,10 +107,15 @@ def plus_to_space(text: str | Column) -> Column:
     return F.replace(_col(text), F.lit("+"), F.lit(" "))
 
 
-def compact_timestamp(text: str | Column, fmt: str = "yyyyMMdd_HHmmss") -> Column:
-    """Parse a compact archive stamp such as ``20230102_030405_`` (trailing '_' ignored)."""
-    trimmed = F.regexp_replace(_col(text), "_+$", "")
-    return F.try_to_timestamp(trimmed, F.lit(fmt)).cast("timestamp_ntz")
+def compact_timestamp(text: str | Column) -> Column:
+    """Read a compact archive stamp such as ``20230102_030405_`` (trailing '_' ignored).
+
+    The result has no time zone, so hours that a zone's clock skips stay as written.
+    """
+    trimmed = F.regexp_replace(_col(text), r"_+\z", "")
+    stamp = r"^(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\z"
+    spelled = F.regexp_replace(trimmed, stamp, "$1-$2-$3 $4:$5:$6")
+    return F.when(trimmed.rlike(stamp), spelled.try_cast("timestamp_ntz"))
 
 
 def md5_hex(data: str | Column) -> Column:

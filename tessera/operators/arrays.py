@@ -130,22 +130,15 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if good:
             a_stack = np.array([mats[i] for i in good], dtype=np.float64)
             b_stack = np.array([rhs[i] for i in good], dtype=np.float64)
-            try:
-                sol = np.linalg.solve(a_stack, b_stack[..., None])[..., 0]
-                solved = [(i, sol[k]) for k, i in enumerate(good)]
-            except np.linalg.LinAlgError:
-                solved = []
-                for i in good:
-                    try:
-                        solved.append((i, np.linalg.solve(np.array(mats[i]), np.array(rhs[i]))))
-                    except np.linalg.LinAlgError:
-                        status[i] = "singular"
-            for i, x in solved:
-                if np.all(np.isfinite(x)):
-                    xs[i] = x.tolist()
-                    status[i] = "ok"
-                else:
-                    status[i] = "singular"
+            # Rounding hides most singular matrices from the solver, not from their rank.
+            finite = np.isfinite(a_stack).all((1, 2)) & np.isfinite(b_stack).all(1)
+            full = finite.copy()
+            full[finite] = np.linalg.matrix_rank(a_stack[finite]) == a_stack.shape[1]
+            solved = iter(np.linalg.solve(a_stack[full], b_stack[full][..., None])[..., 0])
+            for i, unique in zip(good, full):
+                status[i] = "ok" if unique else "singular"
+                if unique:
+                    xs[i] = next(solved).tolist()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("vec_id"),

@@ -91,7 +91,7 @@ def edit_forest(current: DataFrame, edits: DataFrame, bucket: int = BUCKET) -> t
     return nodes, terminals
 
 
-def resolve_forest(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_forest(nodes: DataFrame) -> DataFrame:
     """Subtree weight ``d`` and root of every node, by pointer jumping.
 
     Each round doubles the jump ``j`` and adds the weights of nodes whose jump
@@ -104,9 +104,7 @@ def resolve_forest(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("w").cast("bigint").alias("d"),
     )
     cur = materialize(cur, "edit-forest")
-    for _ in range(max_rounds):
-        if cur.where(F.col("j").isNotNull()).limit(1).count() == 0:
-            break
+    while cur.where(F.col("j").isNotNull()).limit(1).count():
         hop = cur.select(F.col("node").alias("_n"), F.col("j").alias("_jj"), F.col("r").alias("_rr"))
         inflow = cur.where(F.col("j").isNotNull()).groupBy(F.col("j").alias("node")).agg(F.sum("d").alias("_in"))
         nxt = (

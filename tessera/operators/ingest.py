@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
-from tessera.operators.lookup import bounded_broadcast
-from tessera.sources.csv import csv_cells, parse_csv_objects
+from tessera.sources.csv import csv_cells, csv_files, parse_csv_objects
 
 KNOWN_ENVS = ["dev", "qa", "prod"]
 FLAG_KEY = "ReplicateFlag"
@@ -33,8 +32,8 @@ FLAG_NOT_JSON = "-1"
 FLAG_NO_ITEM = "-2"
 FLAG_NO_NODE = "-3"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def normalized_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def normalized_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def route_feeds(arrivals: DataFrame, feed_registry: DataFrame) -> DataFrame:
     """Arrivals joined to their feed's registry entry; ``routed`` is false for unknown feeds."""
-    reg = bounded_broadcast(
+    reg = (
         feed_registry.select(
             F.col("feed").alias("_feed"),
             "table_name",
@@ -93,10 +92,12 @@ ROUTE_COLUMNS = [
 def replicate_flags(config_items: DataFrame) -> DataFrame:
     """Per environment, the replication flag item parsed as a JSON object (null if not one)."""
     items = config_items.where(F.col("key") == FLAG_KEY).dropDuplicates(["env", "key"])
+    # Read as the only element of a list, so that text after the object is not overlooked.
+    listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), "array<map<string,string>>")
     return items.select(
         F.col("env").alias("_cfg_env"),
         F.lit(True).alias("_has_item"),
-        F.from_json("value", "map<string,string>").alias("_flags"),
+        F.when(F.size(listed) == 1, F.get(listed, 0)).alias("_flags"),
     )
 
 
@@ -112,7 +113,7 @@ def flag_of(flags: Column, has_item: Column, feed: Column) -> Column:
 
 def gate_feeds(routed: DataFrame, config_items: DataFrame) -> DataFrame:
     """Known, routed arrivals with their replication flag; only flag '1' may proceed."""
-    flags = bounded_broadcast(replicate_flags(config_items))
+    flags = (replicate_flags(config_items))
     ok = routed.where(F.col("env_known") & F.col("routed"))
     joined = ok.join(flags, ok["env"] == flags["_cfg_env"], "left")
     flag = flag_of(F.col("_flags"), F.col("_has_item"), F.col("feed"))
@@ -210,15 +211,15 @@ def validate_files(
     """Violation counts and verdict per ``(feed, archive_path)`` to validate.
 
     ``files`` holds the distinct ``(feed, archive_path)`` pairs to check.  Rules
-    are small configuration and are broadcast; cell work is spread over all
+    are small configuration; cell work is spread over all
     files, and uniqueness is decided per ``(file, rule, value)`` group.
     """
-    rules = bounded_broadcast(
+    rules = (
         validation_rules.dropDuplicates(["feed", "column_name", "rule"])
         .withColumn("rule_id", F.concat_ws("\u0001", "feed", "column_name", "rule"))
         .withColumn("cols", F.split("column_name", ",", -1))
     )
-    fmeta = files.join(parsed.select("archive_path", "header", F.size("records").alias("n_rows")), "archive_path")
+    fmeta = files.join(csv_files(parsed).select("archive_path", "header", F.col("rows").alias("n_rows")), "archive_path")
     per_rule = fmeta.join(rules, "feed").withColumn(
         "missing", ~F.forall("cols", lambda c: F.array_contains(F.col("header"), c))
     )
@@ -258,7 +259,7 @@ def validate_files(
         F.sum(F.when(F.col("severity") == "warning", F.col("violations")).otherwise(0)).alias("warnings"),
     )
     out = files.join(per_file, ["feed", "archive_path"], "left").join(
-        parsed.select("archive_path", F.size("records").cast("bigint").alias("rows")), "archive_path"
+        csv_files(parsed).select("archive_path", "rows"), "archive_path"
     )
     errors = F.coalesce(F.col("errors"), F.lit(0)).cast("bigint")
     warnings = F.coalesce(F.col("warnings"), F.lit(0)).cast("bigint")
@@ -281,13 +282,13 @@ def arrival_outcomes(
 ) -> DataFrame:
     """Everything known about each arrival: route, flag, file, verdict, outcome and reason."""
     routed = route_feeds(arrivals, feed_registry)
-    flags = bounded_broadcast(replicate_flags(config_items))
+    flags = (replicate_flags(config_items))
     with_flags = routed.join(flags, routed["env"] == flags["_cfg_env"], "left").withColumn(
         "flag", flag_of(F.col("_flags"), F.col("_has_item"), F.col("feed"))
     )
     if parsed is None:
         parsed = parsed_feed_files(feed_files)
-    files = parsed.select("archive_path", F.lit(True).alias("_file"), F.size("records").cast("bigint").alias("_rows"), F.col("error").alias("_parse_error"))
+    files = csv_files(parsed).select("archive_path", F.lit(True).alias("_file"), F.col("rows").alias("_rows"), F.col("error").alias("_parse_error"))
     with_file = with_flags.join(files, "archive_path", "left")
 
     proceed = F.col("env_known") & F.col("routed") & (F.col("flag") == "1") & F.col("_file").isNotNull()
@@ -387,7 +388,7 @@ def audit_rows(outcomes: DataFrame) -> DataFrame:
 
 def notification_rows(outcomes: DataFrame, config_items: DataFrame) -> DataFrame:
     """One outbox message per arrival: recipients by feed, subject and HTML body by outcome."""
-    cfg = bounded_broadcast(
+    cfg = (
         config_items.dropDuplicates(["env", "key"]).select(
             F.col("env").alias("_env"), F.col("key").alias("_key"), F.col("value").alias("recipients")
         )

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
-from tessera.operators.lookup import bounded_broadcast, bounded_rows
 
 HEADERS = ["Header_1", "Header_2", "Header_3", "Header_4", "Header_5"]
 
@@ -142,7 +141,7 @@ def group_rule_expr(group_rules: DataFrame) -> Column:
     short-circuiting and evaluated per row without any join.
     """
     rows = sorted(
-        bounded_rows(group_rules, what="group_rules"),
+        group_rules.collect(),
         key=lambda r: (r["rule_order"] is None, r["rule_order"]),
     )
     out = None
@@ -174,32 +173,17 @@ def classify_features(readings: DataFrame, group_rules: DataFrame) -> DataFrame:
     )
 
 
-def narrow_scan(df: DataFrame) -> bool:
-    """True when the scan yields fewer partitions than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
 def grouped_readings(
     readings: DataFrame,
     group_rules: DataFrame,
     feature_exclusions: DataFrame,
-    spread: bool = True,
 ) -> DataFrame:
-    """Clean readings with group and ``FeatureName_io``, excluded settings removed.
-
-    When the scan is narrower than the cluster (a table stored as one file with
-    few row groups) and ``spread`` is set, the rows are hash-partitioned by
-    ``(entity, FeatureName_io)``: the work after the scan then uses every core and
-    de-duplication reuses the partitioning, so no shuffle is added.  A file holding
-    a large share of the rows is still spread over its settings.  Wide scans are
-    left alone; de-duplication shuffles on the same keys after map-side combining.
-    """
+    """Clean readings with group and ``FeatureName_io``, excluded settings removed."""
     rule = group_rule_expr(group_rules)
     kept = readings.where(~rejected_by_pattern("Value"))
-    spread_now = spread and not readings.isStreaming and narrow_scan(kept)
     labelled = with_reading_keys(kept).withColumn("group_name", rule.getField("group_name"))
-    excluded = bounded_broadcast(feature_exclusions.select("group_name", "feature_name").distinct())
-    out = (
+    excluded = feature_exclusions.select("group_name", "feature_name").distinct()
+    return (
         labelled.join(excluded, ["group_name", "feature_name"], "left_anti")
         .select(
             "entity",
@@ -211,9 +195,6 @@ def grouped_readings(
             tx.parse_decimal("Value").alias("value"),
         )
     )
-    if spread_now:
-        out = out.repartition(out.sparkSession.sparkContext.defaultParallelism, "entity", "FeatureName_io")
-    return out
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
-from tessera.operators.lookup import bounded_broadcast, bounded_rows
 
 # Smallest positive double step, used to keep relative errors finite at zero.
 EPSILON = 2.0**-52
@@ -60,7 +59,7 @@ class OutputSpec:
 
 
 def current_models(model_catalog: DataFrame) -> list[ModelDef]:
-    rows = bounded_rows(model_catalog_parse(model_catalog), what="model_catalog")
+    rows = model_catalog_parse(model_catalog).collect()
     models = [
         ModelDef(r["model_name"], r["line_no"], r["first_line"], list(r["inputs"]), list(r["outputs"]))
         for r in rows
@@ -75,10 +74,8 @@ def linear_specs(models: list[ModelDef], model_weights: DataFrame, version: int
     names outside the catalog list are ignored; other versions are ignored.
     """
     wanted = {m.name for m in models}
-    rows = bounded_rows(
-        model_weights.where((F.col("version") == version) & F.col("model_name").isin(list(wanted))).distinct(),
-        what="model_weights",
-    )
+    chosen = (F.col("version") == version) & F.col("model_name").isin(list(wanted))
+    rows = model_weights.where(chosen).distinct().collect()
     intercepts: dict[tuple[str, str], float] = {}
     weights: dict[tuple[str, str, str], tuple[float, float | None]] = {}
     for r in rows:
@@ -225,7 +222,7 @@ def mask_unobserved(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
 
 def measured_in_spec(dedup: DataFrame, spec_limits: DataFrame) -> DataFrame:
     """Every measured output reading against the first limits of its key."""
-    limits = bounded_broadcast(first_limits(spec_limits))
+    limits = first_limits(spec_limits)
     outs = dedup.where(F.col("group_name").startswith("output"))
     return outs.join(limits, "FeatureName_io", "left").select(
         "entity",
@@ -251,7 +248,7 @@ def prediction_report(
     """
     owners = output_owners(models)
     specs = [s for s in linear_specs(models, model_weights) if owners.get(s.output) == s.model]
-    limits = {r["FeatureName_io"]: r for r in bounded_rows(first_limits(spec_limits), what="spec_limits")}
+    limits = {r["FeatureName_io"]: r for r in first_limits(spec_limits).collect()}
     with_limits = []
     for s in specs:
         lim = limits.get(s.output)

@@ -130,25 +130,14 @@ def top_values_per_feature(dedup: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def approx_distinct_files(grouped: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct entities per feature key, exact where the estimate is small.
+def approx_distinct_files(grouped: DataFrame, log2_entries: int = 13) -> DataFrame:
+    """Estimated distinct entities per feature key, in one pass.
 
-    HyperLogLog++ gives every group a bounded buffer.  Keys whose estimate is at
-    most ``exact_below`` are recounted exactly from their (few) distinct pairs, so
-    small counts carry no estimation error.
+    A theta sketch keeps up to ``2 ** log2_entries`` hashes per key: smaller counts are
+    exact, larger ones are off by about one percent.
     """
-    est = grouped.groupBy("FeatureName_io").agg(F.approx_count_distinct("entity", rsd).alias("est"))
-    small_keys = est.where(F.col("est") <= exact_below).select("FeatureName_io")
-    exact = (
-        grouped.join(small_keys, "FeatureName_io", "left_semi")
-        .select("FeatureName_io", "entity")
-        .distinct()
-        .groupBy("FeatureName_io")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "FeatureName_io", "left").select(
-        "FeatureName_io", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_files")
-    )
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(entity, {log2_entries}))")
+    return grouped.groupBy("FeatureName_io").agg(sketch.cast("double").alias("approx_files"))
 
 
 def tukey_fences(q1: str = "q1", q3: str = "q3", k: float = 1.5):

@@ -31,9 +31,11 @@ def _replayed(spark: SparkSession, base_dir: str):
 
 
 def apply_book_edits(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Final rows of the record table after replaying the whole edit log."""
+    """Final rows of the record table after replaying the whole edit log from an empty table."""
     table = VersionedTable(spark, table_root or work_dir(spark, "books"), BOOKS_SCHEMA)
-    apply_edit_batch(spark, table, Tables(spark, base_dir).book_edits)
+    rows, _ = _replayed(spark, base_dir)
+    table.create_if_absent()
+    table.publish(rows, note="edits")
     return table.read().select("title", "pages")
 
 

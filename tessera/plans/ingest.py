@@ -1,10 +1,9 @@
 """Feed ingestion jobs; each takes ``(spark, base_dir)`` and returns a DataFrame.
 
-The read-only jobs (routing, gating, parsing, validation, the audit and outbox
-rows and the expected live tables) are pure functions of the tables.
-:func:`run_ingestion` performs the side effects into a :class:`FeedStore`:
-staging versions, publishing, audit and outbox, skipping arrivals it has
-already processed.
+Routing, gating, parsing and validation only read the tables.
+:func:`run_ingestion` writes into a :class:`FeedStore`: staging versions,
+publishing, outcomes, outbox and audit, skipping arrivals it has already
+processed.
 """
 
 from __future__ import annotations
@@ -20,7 +19,10 @@ from tessera.sources.tables import Tables
 
 
 def _outcomes(spark: SparkSession, base_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Outcome of every arrival; files are parsed once, however often the plan reads them."""
     t = Tables(spark, base_dir)
+    if parsed is None:
+        parsed = materialize(ig.parsed_feed_files(t.feed_files), "parsed-feeds")
     return ig.arrival_outcomes(t.arrivals, t.feed_files, t.feed_registry, t.config_items, t.validation_rules, parsed)
 
 
@@ -66,21 +68,19 @@ def split_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.split_addresses(parse_feed_files(spark, base_dir))
 
 
-def audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One processing-history row per arrival."""
-    return ig.audit_rows(_outcomes(spark, base_dir))
+def audit_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """The audit table after processing all arrivals: one processing-history row each."""
+    return run_ingestion(spark, base_dir, store_root or work_dir(spark, "feed-store")).audit()
 
 
-def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One outbox notification per arrival."""
-    t = Tables(spark, base_dir)
-    return ig.notification_rows(_outcomes(spark, base_dir), t.config_items)
+def notification_outbox(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """The outbox after processing all arrivals: one notification each."""
+    return run_ingestion(spark, base_dir, store_root or work_dir(spark, "feed-store")).outbox()
 
 
-def publish_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Expected final contents of every live table after all arrivals."""
-    parsed = ig.parsed_feed_files(Tables(spark, base_dir).feed_files)
-    return ig.publish_feeds(_outcomes(spark, base_dir, parsed), csv_cells(parsed))
+def publish_feeds(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Contents of every live table after all arrivals are processed and published."""
+    return run_ingestion(spark, base_dir, store_root or work_dir(spark, "feed-store")).live_tables()
 
 
 def feed_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def process_arrivals(
     """Ingest the given arrivals into ``store``; returns the outcomes of the new ones.
 
     Arrivals already audited are skipped, so repeated notifications and replays
-    add nothing.  Parsed files and outcomes are written once to the session's
+    add nothing.  The audit row is written last: a run that stopped before it is
+    repeated, and every other step leaves what it finds in place.  Parsed files and outcomes are written once to the session's
     checkpoint folder because staging, publishing, audit and outbox all read them.
     """
     fresh_arrivals = arrivals.join(store.processed_ids(), "arrival_id", "left_anti")
@@ -116,9 +117,9 @@ def process_arrivals(
     )
     store.stage(staged_cells)
     store.publish(outcomes.where(F.col("outcome") == "published"))
-    store.append_audit(ig.audit_rows(outcomes))
-    store.append_outbox(ig.notification_rows(outcomes, config_items))
     store.append_outcomes(outcomes.select(*ig.OUTCOME_COLUMNS))
+    store.append_outbox(ig.notification_rows(outcomes, config_items))
+    store.append_audit(ig.audit_rows(outcomes))
     return outcomes.select(*ig.OUTCOME_COLUMNS)
 
 

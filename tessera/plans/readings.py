@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import outliers as ol
 from tessera.operators import readings as rd
 from tessera.operators import stats as st
+from tessera.session import work_dir
 from tessera.sources.tables import Tables
 
 
@@ -28,9 +29,17 @@ def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rd.clean_readings(Tables(spark, base_dir).readings)
 
 
-def value_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reading rows rejected by the value filter or not readable as numbers."""
-    return rd.value_quarantine(Tables(spark, base_dir).readings)
+def value_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reading rows rejected by the value filter or not readable as numbers.
+
+    They are written as the table ``value_quarantine`` beside ``clean_readings`` below
+    ``out_dir``, by default a new folder below the session's checkpoint folder.
+    """
+    readings = Tables(spark, base_dir).readings
+    out = out_dir or work_dir(spark, "readings")
+    rd.clean_readings(readings).write.parquet(f"{out}/clean_readings")
+    rd.value_quarantine(readings).write.parquet(f"{out}/value_quarantine")
+    return spark.read.parquet(f"{out}/value_quarantine")
 
 
 def value_filter_loss(spark: SparkSession, base_dir: str) -> DataFrame:

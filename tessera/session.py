@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # sides, partition coalescing, skew splitting), a fixed zone for timestamps,
-# Arrow for the few vectorised Python steps and a disk-backed streaming state store.
+# Arrow for the few vectorised steps and a disk-backed streaming state store.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -4,15 +4,13 @@ File scans use Spark's reader with the options delivered business files need:
 ``escape='"'`` so doubled quotes and quoted trailing backslashes survive, explicit
 null tokens, and multi-line records.  Archived objects that arrive as binary
 cells are parsed per object in ``mapInArrow``: each object is decoded as a whole
-(UTF-8 when every byte is valid, else Latin-1) and split into records with
-Python's CSV reader, which honours quotes around commas and line breaks.  A
-per-object error is recorded instead of failing the run.
+(UTF-8 when every byte is valid, else Latin-1) and split into records, one row each.
+A per-object error is recorded instead of failing the run.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -95,74 +93,88 @@ def detect_encoding(content: bytes) -> str:
         return LATIN1
 
 
+# One field: quoted text, where a doubled quote is one quote, with whatever follows it; or plain text.
+_FIELD = re.compile(r'"([^"]*(?:""[^"]*)*)(?:"([^,\n]*)|\Z)|([^,\n]*)')
+
+
+def csv_records(text: str) -> Iterator[list[str]]:
+    """Split CSV text into records of fields.
+
+    Records end at CRLF or LF outside quotes; any other character, a lone carriage return
+    included, is part of its field.  Fields may have any length.
+    """
+    at, size, fields = 0, len(text), []
+    while at < size or fields:
+        match = _FIELD.match(text, at)
+        quoted, rest, plain = match.groups()
+        at = match.end()
+        ends = at >= size or text[at] == "\n"
+        tail = (rest or "") if quoted is not None else plain
+        if at < size and ends and tail.endswith("\r"):
+            tail = tail[:-1]
+        fields.append(tail if quoted is None else quoted.replace('""', '"') + tail)
+        at += 1
+        if ends:
+            yield fields
+            fields = []
+
+
 def parse_csv_bytes(content: bytes) -> tuple[str, list[str], list[list[str | None]], str | None]:
     """Decode and parse one headed CSV object.
 
-    Returns ``(encoding, header, records, error)``.  Blank lines are not records;
-    cells equal to a null token become None; short records are padded with None
-    and extra fields beyond the header are dropped.
+    Returns ``(encoding, header, records, error)``.  Records of a single blank field are
+    skipped; cells equal to a null token become None; short records are padded with None
+    and extra fields beyond the header are dropped.  A header that names a column twice is
+    an error, since its cells could not be told apart.
     """
     encoding = detect_encoding(content)
     text = content.decode("utf-8" if encoding == UTF8 else "latin-1")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    try:
-        reader = csv.reader(io.StringIO(text, newline=""), dialect="excel", strict=False)
-        header: list[str] | None = None
-        records: list[list[str | None]] = []
-        for fields in reader:
-            if not fields:
-                continue
-            if header is None:
-                header = fields
-                continue
-            row = [None if f in _NULLS else f for f in fields[: len(header)]]
-            row.extend([None] * (len(header) - len(row)))
-            records.append(row)
-        return encoding, header or [], records, None
-    except csv.Error as exc:
-        return encoding, [], [], f"parse error: {exc}"
+    records = (r for r in csv_records(text.removeprefix("\ufeff")) if len(r) > 1 or r[0].strip())
+    header = next(records, [])
+    twice = sorted({c for c in header if header.count(c) > 1})
+    if twice:
+        return encoding, header, [], f"parse error: repeated column {', '.join(twice)}"
+    width = len(header)
+    rows = [[None if f in _NULLS else f for f in r[:width]] + [None] * (width - len(r)) for r in records]
+    return encoding, header, rows, None
 
 
 PARSED_SCHEMA = (
-    "archive_path string, encoding string, header array<string>, records array<array<string>>, error string"
+    "archive_path string, encoding string, header array<string>, rows bigint, error string, "
+    "row_no bigint, record array<string>"
 )
+ROWS_PER_BATCH = 5_000
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = pa.list_(pa.string())
+    kinds = [pa.string(), pa.string(), texts, pa.int64(), pa.string(), pa.int64(), texts]
+    names = ["archive_path", "encoding", "header", "rows", "error", "row_no", "record"]
     for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        enc, headers, records, errors = [], [], [], []
-        for content in contents:
-            e, h, r, err = parse_csv_bytes(content or b"")
-            enc.append(e)
-            headers.append(h)
-            records.append(r)
-            errors.append(err)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(paths, pa.string()),
-                pa.array(enc, pa.string()),
-                pa.array(headers, pa.list_(pa.string())),
-                pa.array(records, pa.list_(pa.list_(pa.string()))),
-                pa.array(errors, pa.string()),
-            ],
-            names=["archive_path", "encoding", "header", "records", "error"],
-        )
+        for path, content in zip(batch.column("archive_path").to_pylist(), batch.column("content")):
+            encoding, header, records, error = parse_csv_bytes(content.as_py() or b"")
+            about = (path, encoding, header, len(records), error)
+            numbered = [(*about, n, record) for n, record in enumerate([None, *records])]
+            for start in range(0, len(numbered), ROWS_PER_BATCH):
+                rows = numbered[start : start + ROWS_PER_BATCH]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
 def parse_csv_objects(objects: DataFrame) -> DataFrame:
-    """Parse ``(archive_path, content)`` rows into header, records and error per object."""
+    """Parse ``(archive_path, content)`` rows into one row per record, numbered from 1.
+
+    Row 0 stands for the object itself, so that one without records still has its header,
+    number of records and error.
+    """
     return objects.select("archive_path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
+def csv_files(parsed: DataFrame) -> DataFrame:
+    """One row per parsed object: ``(archive_path, encoding, header, rows, error)``."""
+    return parsed.where("row_no = 0").select("archive_path", "encoding", "header", "rows", "error")
+
+
 def csv_cells(parsed: DataFrame) -> DataFrame:
     """One row per data record and header column: ``(archive_path, row_no, column_name, value)``."""
-    recs = parsed.select("archive_path", "header", F.posexplode("records").alias("i", "rec"))
-    return recs.select(
-        "archive_path",
-        (F.col("i") + 1).cast("bigint").alias("row_no"),
-        F.posexplode("header").alias("j", "column_name"),
-        "rec",
-    ).select("archive_path", "row_no", "column_name", F.get(F.col("rec"), F.col("j")).alias("value"))
+    cells = parsed.where("row_no > 0").select("archive_path", "row_no", "record", F.posexplode("header").alias("j", "column_name"))
+    return cells.select("archive_path", "row_no", "column_name", F.get(F.col("record"), F.col("j")).alias("value"))

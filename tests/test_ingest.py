@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tessera.operators import ingest as ig
 from tessera.plans import ingest as jobs
 from tessera.plans import ingest_sql as sql
-from tessera.sources.csv import NULL_TOKENS, parse_csv_bytes
+from tessera.sources.csv import NULL_TOKENS, csv_cells, parse_csv_bytes
+from tessera.sources.feed_store import FeedStore
 from tests.oracle import assert_matches, spark_rows
 
 CASES = [
@@ -90,6 +91,47 @@ def test_parse_edge_cases():
     assert parse_csv_bytes(b"a,b\r\n")[2] == []
 
 
+def test_records_end_only_at_line_feeds():
+    # Made-up CSV with a lone carriage return, a very long field and a blank quoted line.
+    long = "x" * 200_000
+    _, header, rows, err = parse_csv_bytes(f'a,b\r\n1,x\ry\r\n"  "\n{long},"{long}"\n"q"" ""r"tail,"open'.encode())
+    assert (header, err) == (["a", "b"], None)
+    assert rows == [["1", "x\ry"], [long, long], ['q" "rtail', "open"]]
+    assert parse_csv_bytes(b"")[1:] == ([], [], None)
+    assert parse_csv_bytes(b"a,b,a\n1,2,3\n")[2:] == ([], "parse error: repeated column a")
+
+
+def _pure(spark, base):
+    """Outcomes and cells computed from the tables alone."""
+    tables = [spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ["arrivals", "feed_files", "feed_registry", "config_items", "validation_rules"]]
+    parsed = ig.parsed_feed_files(tables[1])
+    return ig.arrival_outcomes(*tables, parsed), csv_cells(parsed), tables[3]
+
+
+@pytest.mark.parametrize("step", ["stage", "publish", "append_outcomes", "append_outbox", "append_audit"])
+def test_stopped_run_is_completed_by_the_next(spark, sf_tiny, monkeypatch, step):
+    root = tempfile.mkdtemp(prefix="feed-store-")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FeedStore, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.run_ingestion(spark, sf_tiny, root)
+    store = jobs.run_ingestion(spark, sf_tiny, root)
+    arrivals = spark.read.parquet(os.path.join(sf_tiny, "arrivals.parquet")).select("arrival_id").distinct().count()
+    assert store.audit().count() == store.outbox().count() == store.outcomes().count() == arrivals
+    outcomes, cells, _ = _pure(spark, sf_tiny)
+    assert spark_rows(store.live_tables())[1] == spark_rows(ig.publish_feeds(outcomes, cells))[1]
+
+
+def test_flag_item_must_be_one_object(spark):
+    items = [("a", '{"f": "1"}'), ("b", '{"f": "1"} junk'), ("c", '{"f": "1"}, {"f": "1"}'), ("d", "[1]"), ("e", "")]
+    config = spark.createDataFrame([(e, ig.FLAG_KEY, v) for e, v in items], "env string, key string, value string")
+    assert {r._cfg_env: r._flags for r in ig.replicate_flags(config).collect()} == {"a": {"f": "1"}, "b": None, "c": None, "d": None, "e": None}
+
+
 def test_ingest_replay_and_live_tables(spark, sf_small):
     root = tempfile.mkdtemp(prefix="feed-store-")
     store = jobs.run_ingestion(spark, sf_small, root)
@@ -109,20 +151,12 @@ def test_ingest_replay_and_live_tables(spark, sf_small):
     assert store.staging().count() == staged_before
     assert spark_rows(store.live_tables())[1] == live_before
 
-    # Live tables equal the expected final contents.
-    _, expected = spark_rows(jobs.publish_feeds(spark, sf_small))
-    assert live_before == expected
-
-    # Audit and outbox rows equal the pure jobs.
-    assert spark_rows(store.audit())[1] == spark_rows(jobs.audit_history(spark, sf_small))[1]
-    assert spark_rows(store.outbox())[1] == spark_rows(jobs.notification_outbox(spark, sf_small))[1]
-
-    # Outcomes of the store equal the pure computation.
-    pure = ig.arrival_outcomes(
-        *[spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")) for t in
-          ["arrivals", "feed_files", "feed_registry", "config_items", "validation_rules"]]
-    ).select(*ig.OUTCOME_COLUMNS)
-    assert spark_rows(outcomes)[1] == spark_rows(pure)[1]
+    # The store holds what follows from the tables alone.
+    pure, cells, config = _pure(spark, sf_small)
+    assert live_before == spark_rows(ig.publish_feeds(pure, cells))[1]
+    assert spark_rows(store.audit())[1] == spark_rows(ig.audit_rows(pure))[1]
+    assert spark_rows(store.outbox())[1] == spark_rows(ig.notification_rows(pure, config))[1]
+    assert spark_rows(outcomes)[1] == spark_rows(pure.select(*ig.OUTCOME_COLUMNS))[1]
 
 
 def test_failed_arrival_leaves_live_tables(spark, sf_small):

@@ -133,10 +133,8 @@ def test_layout_does_not_change_results(spark, data_root):
     wide_copy = tempfile.mkdtemp(prefix="wide-readings-")
     readings.repartition(32).write.mode("overwrite").parquet(wide_copy)
     wide = spark.read.schema(READINGS_SCHEMA).parquet(wide_copy)
-    assert not rd.narrow_scan(wide.where("true"))
     results = [
-        spark_rows(rd.dedup_readings(rd.grouped_readings(src, rules, excl, spread=spread)))[1]
+        spark_rows(rd.dedup_readings(rd.grouped_readings(src, rules, excl)))[1]
         for src in (readings, wide)
-        for spread in (True, False)
     ]
     assert all(r == results[0] for r in results[1:])

@@ -1,4 +1,4 @@
-"""Validation verdicts, address splits and approximate counts against direct Python computations."""
+"""Validation verdicts, address splits and approximate counts against direct computations."""
 
 from __future__ import annotations
 
