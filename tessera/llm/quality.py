@@ -81,26 +81,19 @@ def _logits(texts: list[bytes | None], model: QualityModel) -> np.ndarray:
     return model.bias + total / np.maximum(count, 1)
 
 
-def fit_quality(texts: list[bytes], labels: np.ndarray, dim: int = 8, epochs: int = 12, rate: float = 0.5, seed: int = 7) -> QualityModel:
+def fit_quality(texts: list[bytes], labels: np.ndarray, dim: int = 8, epochs: int = 5, rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Train on texts with labels 0 and 1.  Without both labels, every text scores their mean (0.5 for none)."""
     labels = np.asarray(labels, np.float64)
     mean = labels.mean() if len(labels) else 0.5
     if not 0 < mean < 1:
         edge = np.clip(mean, 1e-6, 1 - 1e-6)
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(edge / (1 - edge))))
-    rows, cols, parts = [], [], []
-    for data, starts, owner in pieces(texts):
-        found = [(b, owner[p]) for b, p in _features(data, starts)]
-        code = np.concatenate([o.astype(np.int64) << BUCKET_BITS | b for b, o in found])
-        code, n = np.unique(code, return_counts=True)
-        rows.append(code >> BUCKET_BITS)
-        cols.append(code & ((1 << BUCKET_BITS) - 1))
-        parts.append(n)
-    row, col, n = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, cols, parts))
-    order = np.argsort(row, kind="stable")
-    row, col, n = row[order], col[order], n[order]
-    share = (n / np.maximum(np.bincount(row, n, len(texts)), 1)[row]).astype(np.float32)
-    ends = np.searchsorted(row, np.arange(len(texts) + 1))
+    # Each text as its distinct features and their shares, in the smallest types that hold them.
+    held = []
+    for text in texts:
+        found = [bucket for data, starts, _ in pieces([text]) for bucket, _ in _features(data, starts)]
+        ids, n = np.unique(np.concatenate(found or [np.zeros(0, np.int32)]), return_counts=True)
+        held.append((ids, (n / max(n.sum(), 1)).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (1 << BUCKET_BITS, dim)).astype(np.float32)
     softmax = np.zeros((dim, 2), np.float32)
@@ -109,8 +102,7 @@ def fit_quality(texts: list[bytes], labels: np.ndarray, dim: int = 8, epochs: in
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(texts)):
-            own = slice(ends[i], ends[i + 1])
-            ids, part = col[own], share[own]
+            ids, part = held[i]
             hidden = part @ vectors[ids]
             odds = hidden @ softmax + bias
             odds = np.exp(odds - odds.max())
@@ -123,7 +115,7 @@ def fit_quality(texts: list[bytes], labels: np.ndarray, dim: int = 8, epochs: in
     return QualityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_train_rows: int = 6000) -> QualityModel:
+def train_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_train_rows: int = 4000) -> QualityModel:
     """Fit on at most ``max_train_rows`` labelled documents, picked by the hash of their id.
 
     ``labels`` holds ``id_col`` and ``label_col``; rows with a null id or a label other than

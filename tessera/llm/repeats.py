@@ -205,7 +205,7 @@ def _joined(function, rows: int = 50_000):
     return run
 
 
-def repeated_ranges(texts: DataFrame, length: int = 200, shard_bytes: int = 4 << 20) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
     """Byte ranges ``(k1, k2, start, end)`` of ``texts (k1, k2, text)`` that repeated strings cover.
 
     Ranges of a text may overlap.
@@ -315,7 +315,7 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), n
 
 
-def remove_repeats(documents: DataFrame, text_col: str = "text", length: int = 200, shard_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, text_col: str = "text", length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
     """Add a struct ``repeats`` to every row: ``kept`` (binary), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     ``kept`` holds the bytes of the text that no string of ``length`` bytes covers that also
