@@ -9,6 +9,7 @@ A token file is a row of a Parquet table, which any Spark storage can hold:
 
 ========== ==================================================================
 part, block place of the shard; shards in this order hold the documents in order
+n_ids       ids of the shard
 doc_ids     ids of the shard's documents
 n_symbols   symbols of each document
 rules       pairs of symbols as little-endian unsigned 32-bit integers; rule r is symbol base + r
@@ -72,13 +73,18 @@ class Grammar:
         return ends[at[1:]] - ends[at[:-1]]
 
 
-def _frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
-    """The pairs that occur at least ``least`` times, ascending."""
+def _frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that occur at least ``least`` times, ascending; where they occur, and which pair stands there."""
     # Counting hashes first leaves few pairs to sort; a rare pair may slip in there, never drop out.
     slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - COUNT_BITS)).astype(np.int32)
-    busy = np.bincount(slot, minlength=1 << COUNT_BITS) >= least
-    codes, counts = np.unique(pairs[busy[slot]], return_counts=True)
-    return codes[counts >= least]
+    at = np.flatnonzero((np.bincount(slot, minlength=1 << COUNT_BITS) >= least)[slot])
+    codes, counts = np.unique(pairs[at], return_counts=True)
+    frequent = codes[counts >= least]
+    if not len(frequent):
+        return frequent, at[:0], at[:0]
+    rule = np.minimum(np.searchsorted(frequent, pairs[at]), len(frequent) - 1)
+    found = frequent[rule] == pairs[at]
+    return frequent, at[found], rule[found]
 
 
 def compress(ids: np.ndarray, n_ids: np.ndarray, base: int, least: int = 256) -> Grammar:
@@ -91,20 +97,22 @@ def compress(ids: np.ndarray, n_ids: np.ndarray, base: int, least: int = 256) ->
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(n_ids)[n_ids > 0] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64)
-    made = 0
+    made, newest = 0, 0
     while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = ~last[:-1]
-        frequent = _frequent_pairs(pairs[inside], least)
+        # A round replaces or changes every frequent pair, so later ones count only pairs with a symbol of the last.
+        fresh = symbols >= newest
+        places = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~last[:-1])
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+        frequent, at, rule = _frequent_pairs(pairs, least)
         if not len(frequent):
             break
-        rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-        at = np.flatnonzero((frequent[rule] == pairs) & inside)
+        at = places[at]
         # In a run of overlapping pairs every other one is replaced.
         begins = np.append(True, np.diff(at) > 1)
         run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used, number = np.unique(rule[at], return_inverse=True)
+        first = (np.arange(len(at)) - run) % 2 == 0
+        at = at[first]
+        used, number = np.unique(rule[first], return_inverse=True)
         new = np.stack([frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         size = np.ones((len(new), 2), np.int64)
         nested = new >= base
@@ -116,6 +124,7 @@ def compress(ids: np.ndarray, n_ids: np.ndarray, base: int, least: int = 256) ->
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
+        newest = base + made
         made += len(new)
     n_symbols = np.zeros(len(n_ids), np.int64)
     n_symbols[n_ids > 0] = np.diff(np.append(-1, np.flatnonzero(last)))
@@ -134,58 +143,62 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        # Lower-case Latin-1 words of letters need no normalising and part only at blanks.
+        parsed = json.loads(spec)
+        parsed["normalizer"] = None
+        parsed["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, parsed["pre_tokenizer"]["pretokenizers"][-1]]}
+        self.plain = Tokenizer.from_str(json.dumps(parsed))
         self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        suffix = json.loads(spec)["model"]["end_of_word_suffix"]
+        suffix = parsed["model"]["end_of_word_suffix"]
         self.ends_word = np.zeros(self.base, bool)
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self.kept = kept
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
     def _learn(self, parts: set[str]) -> None:
+        """Encode parts of texts that may hold any character, each by itself."""
+        new = list(parts)
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_latin(self, parts: set[str]) -> None:
+        """Encode parts of lower-case Latin-1 texts; words of letters as one text, told apart by their ends."""
         # A word and the marks after it are encoded apart; an apostrophe may belong to the word.
-        closed = {p: m.groups() for p in parts if (m := _CLOSED_WORD.fullmatch(p))}
-        parts = (parts - closed.keys()) | {p for pair in closed.values() for p in pair}
-        # Words of letters only are encoded as one text and told apart by their ends.
-        words = [p for p in parts if p.isalpha() and p not in self.known]
+        closed = {p: m.groups() for p in parts if not p.isalpha() and (m := _CLOSED_WORD.fullmatch(p))}
+        parts = ((parts - closed.keys()) | {p for pair in closed.values() for p in pair}).difference(self.known)
+        words = [p for p in parts if p.isalpha()]
         if words:
-            ids = self._ids(" ".join(words))
+            ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            data = ids.tobytes()
-            for word, start, end in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=False):
-                self.known[word] = data[start:end]
-            assert len(words) == len(ends), "a word of letters must have one end"
-        for part in parts:
-            if part not in self.known:
-                self.known[part] = self._ids(part).tobytes()
+            # A vocabulary without a symbol for some last letter leaves words without an end.
+            if len(words) == len(ends):
+                data = ids.tobytes()
+                self.known.update(zip(words, [data[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]))
+        self._learn(parts.difference(self.known))
         for part, (word, marks) in closed.items():
             self.known[part] = self.known[word] + self.known[marks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null."""
-        split = []
+        split, latin, wide = [], set(), set()
         for text in texts:
             text = (text or "").replace("\n", " ")
             try:
                 # Without characters beyond Latin-1, changing case early changes nothing else.
                 text.encode("latin-1")
-                text = text.lower()
+                split.append(text.lower().split(" "))
+                latin.update(split[-1])
             except UnicodeEncodeError:
-                pass
-            split.append(text.split(" "))
+                split.append(text.split(" "))
+                wide.update(split[-1])
         if len(self.known) > self.kept:
             self.known.clear()
-        found = [list(map(self.known.get, parts)) for parts in split]
-        new = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({p for i in new for p, ids in zip(split[i], found[i]) if ids is None})
-        for i in new:
-            found[i] = map(self.known.__getitem__, split[i])
-        return [b"".join(ids) for ids in found]
+        self._learn_latin(latin.difference(self.known))
+        self._learn(wide.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
-FILE_SCHEMA = "part int, block int, doc_ids array<long>, n_symbols array<long>, base long, rules binary, lengths binary, symbols binary"
+FILE_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, n_symbols array<long>, base long, rules binary, lengths binary, symbols binary"
 
 
 def write_token_files(documents: DataFrame, path: str, spec: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", block_ids: int = 1 << 20, parts: int | None = None) -> None:
@@ -224,8 +237,8 @@ def write_token_files(documents: DataFrame, path: str, spec: str, end_id: int =
 
 def _file(part: int, block: int, ids: list[int | None], texts: list[bytes], base: int) -> pa.RecordBatch:
     grammar = compress(np.frombuffer(b"".join(texts), "<u4"), np.fromiter(map(len, texts), np.int64, len(texts)) // 4, base)
-    row = {"part": part, "block": block, "doc_ids": ids, "n_symbols": grammar.n_symbols, "base": base, "rules": grammar.rules.astype("<u4").tobytes(), "lengths": grammar.lengths.astype("<u8").tobytes(), "symbols": grammar.symbols.astype("<u4").tobytes()}
-    kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    row = {"part": part, "block": block, "n_ids": sum(map(len, texts)) // 4, "doc_ids": ids, "n_symbols": grammar.n_symbols, "base": base, "rules": grammar.rules.astype("<u4").tobytes(), "lengths": grammar.lengths.astype("<u8").tobytes(), "symbols": grammar.symbols.astype("<u4").tobytes()}
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
 
 
@@ -240,15 +253,10 @@ def read_token_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
 
     ``start`` counts the ids of all documents before it.  ``with_ids`` adds ``ids``.
     """
-    sizes = "part int, block int, n long"
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = [int(read_grammar(r).n_ids().sum()) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("block"), pa.array(n, pa.int64())], ["part", "block", "n"])
+    ids_column = ", ids binary" * with_ids
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
+        names = ["part", "block", "doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
             for number in range(len(batch)):
                 row = batch.slice(number, 1).to_pylist()[0]
@@ -257,10 +265,14 @@ def read_token_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
                 n = grammar.n_ids()
                 ends = np.append(0, np.cumsum(n))
                 spans = [ids[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(ends[:-1] + row["before"]), pa.array(n), pa.array([zlib.crc32(s) for s in spans], pa.int64())]
+                place = [pa.array(np.full(len(n), row[c], np.int32)) for c in ("part", "block")]
+                columns = place + [pa.array(row["doc_ids"], pa.int64()), pa.array(ends[:-1]), pa.array(n), pa.array([zlib.crc32(s) for s in spans], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns + ([pa.array([bytes(s) for s in spans], pa.binary())] if with_ids else []), names)
 
-    # One row per file, so the running total is over a short list.
-    before = F.sum("n").over(Window.orderBy("part", "block")) - F.col("n")
-    places = files.select("part", "block", "base", "n_symbols", "rules", "lengths", "symbols").mapInArrow(measure, sizes).select("part", "block", before.alias("before"))
-    return files.join(places, ["part", "block"]).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
+    # One row per file, so the running total is over a short list.  Files are decoded where they
+    # are read; only the rows of their documents meet the totals.
+    before = F.sum("n_ids").over(Window.orderBy("part", "block")) - F.col("n_ids")
+    places = files.select("part", "block", before.alias("before"))
+    held = files.select("part", "block", "doc_ids", "n_symbols", "base", "rules", "lengths", "symbols")
+    found = held.mapInArrow(decode, "part int, block int, doc_id long, start long, n_tokens long, ids_crc32 long" + ids_column)
+    return found.join(places, ["part", "block"]).withColumn("start", F.col("start") + F.col("before")).drop("part", "block", "before")

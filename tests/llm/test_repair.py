@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tessera.llm.repair import WordCache, compress, read_grammar, read_token_files, write_token_files
 from tests.llm.conftest import prose
 
-ODD = ["", " ", "É à J̌ foo, bar. baz.\n\n x", "<|endoftext|> a", "Σας ΣΑΣ.", "it's We'LL a,b a,. ,,, ...", "日本語", "x\u0085y\tz", "foo&&& don't, (a) b) \"q\"", "x" * 3000, "1,234.5 a1b2."]
+ODD = ["", " ", "É à J̌ foo, bar. baz.\n\n x", "<|endoftext|> a", "Σας ΣΑΣ.", "it's We'LL a,b a,. ,,, ...", "日本語", "x\u0085y\tz", "foo&&& don't, (a) b) \"q\"", "x" * 3000, "1,234.5 a1b2.", "İstanbul", "ﬁ क़ ŒUVRE", "ª º µ ß"]
 
 
 @pytest.fixture(scope="module")
