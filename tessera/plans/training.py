@@ -140,12 +140,14 @@ def train_alignment_model(
 def alignment_predictions(
     spark: SparkSession, base_dir: str, model_dir: str | None = None, model: str = tr.DEFAULT_MODEL
 ) -> DataFrame:
-    """Fit and save the boosted-tree model, load it back and predict every file of the matrix.
+    """Fit and save the boosted-tree model, load it back and predict every file, gaps or not.
 
-    This is the batch-scoring path for a saved model: the model folder is the
-    hand-over between training and scoring runs.
+    The model folder is the hand-over between training and scoring runs.  The saved model
+    holds the value that stands in for each missing input.  Files without the measured
+    output have a null label.
     """
-    split, _ = _split(spark, base_dir, model)
+    m = _model(spark, base_dir, model)
+    files = materialize(tr.split_train_test(tr.model_matrix(load_dedup(spark, base_dir), m)), "model-inputs")
     path = model_dir or work_dir(spark, "alignment-saved")
-    tr.fit_trees(split).write().overwrite().save(path)
-    return tr.score_all(tr.load_trees(path), split)
+    tr.fit_gap_trees(files, len(m.inputs)).write().overwrite().save(path)
+    return tr.score_all(path, files, len(m.inputs))

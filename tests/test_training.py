@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import training as tr
 from tessera.plans import training as jobs
 from tessera.plans import training_sql as sql
+from tessera.plans.readings import load_dedup
 from tests.oracle import assert_matches
 
 
@@ -107,3 +108,29 @@ def test_prune_features_laws(spark, sf_small):
     kept = [r for r in rows if r.dropped_round is None]
     assert kept and abs(sum(r.final_importance for r in kept) - 1.0) < 1e-9
     assert all(r.final_importance is None for r in rows if r.dropped_round is not None)
+
+
+def test_saved_model_predicts_every_file(spark, sf_small):
+    rows = {r.entity: r for r in jobs.alignment_predictions(spark, sf_small).collect()}
+    files = {r.entity for r in load_dedup(spark, sf_small).select("entity").distinct().collect()}
+    complete = {r.entity: r.label for r in jobs.training_matrix(spark, sf_small).collect()}
+    assert set(rows) == files and len(complete) < len(files)
+    assert all(math.isfinite(r.prediction) for r in rows.values())
+    assert all(rows[e].label == label for e, label in complete.items())
+
+
+def test_missing_inputs_take_the_training_median(spark, tmp_path):
+    made = [(str(i), i == 9, [float(i), 1.0], float(i)) for i in range(10)] + [("gap", False, [None, 1.0], None), ("middle", True, [4.0, 1.0], 4.0)]
+    split = spark.createDataFrame(made, "entity string, is_test boolean, features array<double>, label double")
+    tr.fit_gap_trees(split, 2).save(str(tmp_path / "model"))
+    found = {r.entity: r.prediction for r in tr.score_all(str(tmp_path / "model"), split, 2).collect()}
+    assert len(found) == 12 and found["gap"] == found["middle"]
+
+
+def test_prune_history_falls_to_the_kept_features(spark, sf_small):
+    rounds = jobs.prune_history(spark, sf_small).orderBy("round").collect()
+    sizes = [r.p for r in rounds]
+    assert [r.round for r in rounds] == list(range(1, len(rounds) + 1))
+    assert sizes == sorted(set(sizes), reverse=True) and sizes[0] == 34
+    kept = jobs.prune_features(spark, sf_small).where("dropped_round is null").count()
+    assert sizes[-1] == kept
