@@ -29,6 +29,23 @@ def test_replies(spark):
     }
 
 
+def test_replies_to_messages_that_repeat_lines(spark):
+    # A made-up mail thread with the same greeting and signature in every mail.
+    mails = ["Hello,\nMonday?\nBest,\nAnn", "Hello,\nNo.\nBest,\nBob", "Hello,\nTuesday?\n\nBest,\nAnn"]
+    replies = {
+        3: (2, "> Hello,\n> Tuesday?\n>\n> Best,\n> Ann\nYes"),
+        4: (0, "> Hello,\n> Monday?\nNo, see above"),
+        5: (2, "> Hello,\nHi\n> Tuesday?\nFine\n> Best,\n> Ann\nSee you"),
+        6: (0, "> Hello,\n> Monday? [cut]\n> Best,\n> Ann\n> Monday?\nLate"),
+        7: (2, "> Best,\n> Ann\nWho?"),
+        8: (1, "> No.\n> Best,\nWhy?"),
+    }
+    rows = [(1, i, "user", t) for i, t in enumerate(mails)] + [(1, i, "user", t) for i, (_, t) in replies.items()]
+    rows.append((1, 9, "user", "Hello,\nTuesday?\nBest,\nAnn"))
+    got = {r.message: r.parent for r in link_quotes(spark.createDataFrame(rows, MESSAGES)).collect()}
+    assert got == {0: None, 1: None, 2: None, 9: None} | {i: p for i, (p, _) in replies.items()}
+
+
 def test_long_chain_odd_rows_and_empty_table(spark):
     chain = [(5, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(70)]
     odd = [(5, 3, "user", "> line 2\nline 3"), (None, 1, None, "> line 1\nx"), (5, None, "user", None), (6, 0, "user", "")]
