@@ -5,7 +5,7 @@ nodes so far.  In each round a node introduces the members of its list, and the
 list it, to each other; a node keeps whoever is nearer than its farthest.  Rounds are Spark
 joins: nodes are dealt over blocks, each block gets the vectors that its lists name, once,
 and sends every node the best it found.  The number of blocks follows the number of nodes,
-so a task's share stays the same.
+so a task's share stays the same.  Rounds end when hardly any list gains a member.
 
 A query starts at its own node and moves to whatever is nearest among the neighbours of the
 nodes it holds, until a step finds nothing nearer.
@@ -26,6 +26,8 @@ from tessera.session import materialize
 
 NODE = "id long, vec binary, near binary, score binary"
 BLOCK_NODES = 8192
+# The graph is done when a round changes less than this share of all places on the lists.
+FEW = 0.001
 INTRODUCED = 12
 
 
@@ -63,7 +65,7 @@ def _merged(size: int):
         for found in lists.to_pylist():
             ids = np.frombuffer(b"".join(x["near"] for x in found), np.int64)
             values = np.frombuffer(b"".join(x["score"] for x in found), np.float32)
-            order = np.argsort(-values, kind="stable")
+            order = np.lexsort((ids, -values))
             _, first = np.unique(ids[order], return_index=True)
             order = order[np.sort(first)][:size]
             near.append(_longs(ids[order]))
@@ -77,8 +79,18 @@ def _update(nodes: DataFrame, proposals: DataFrame, size: int) -> DataFrame:
     """Merge proposed neighbours ``(id, near, score)`` into the nodes' lists."""
     known = proposals.union(nodes.select("id", "near", "score").where("near is not null"))
     lists = known.groupBy("id").agg(F.collect_list(F.struct("near", "score")).alias("lists"))
-    joined = nodes.select("id", "vec").join(lists, "id", "left").withColumn("m", _merged(size)(F.coalesce("lists", F.array())))
-    return materialize(joined.select("id", "vec", "m.near", "m.score"), "neighbour-graph")
+    joined = nodes.select("id", "vec", F.col("near").alias("old")).join(lists, "id", "left").withColumn("m", _merged(size)(F.coalesce("lists", F.array())))
+    return materialize(joined.select("id", "vec", "m.near", "m.score", _gained(F.col("m.near"), F.col("old")).alias("gained")), "neighbour-graph")
+
+
+def _gained(near: Column, old: Column) -> Column:
+    """How many members of a list are new."""
+
+    @F.arrow_udf("long")
+    def gained(near: pa.Array, old: pa.Array) -> pa.Array:
+        return pa.array([0 if a == b else len(np.setdiff1d(np.frombuffer(a, np.int64), np.frombuffer(b or b"", np.int64))) for a, b in zip(near.to_pylist(), old.to_pylist())], pa.int64())
+
+    return gained(near, old)
 
 
 def _acquaint(nodes: DataFrame, size: int, seed: int, groups: int) -> DataFrame:
@@ -155,22 +167,30 @@ def _farthest(score: Column, size: int) -> Column:
     return least(score)
 
 
-def neighbour_graph(nodes: DataFrame, size: int = 56, rounds: int = 6) -> DataFrame:
-    """The graph of ``nodes (id, vec)``: each with its ``size`` nearest found and their scores, nearest first."""
+def neighbour_graph(nodes: DataFrame, size: int = 56, rounds: int | None = None) -> DataFrame:
+    """The graph of ``nodes (id, vec)``: each with its ``size`` nearest found and their scores, nearest first.
+
+    Rounds go on until hardly any list changes, or for at most ``rounds``.
+    """
     graph = materialize(nodes.select("id", "vec", F.lit(None).cast("binary").alias("near"), F.lit(None).cast("binary").alias("score")), "neighbour-nodes")
     count = graph.count()
     blocks, groups = -(-count // BLOCK_NODES) or 1, -(-8 * count // BLOCK_NODES) or 1
     # Two ways of putting nodes together link the groups of either.
     graph = _update(graph, _acquaint(graph, size // 2, 1, groups).union(_acquaint(graph, size // 2, 2, groups)), size)
-    for _ in range(rounds):
+    done = 0
+    while done != rounds:
         graph = _update(graph, _round(graph, size, blocks), size)
-    return graph
+        done += 1
+        if (graph.agg(F.sum("gained")).first()[0] or 0) <= FEW * size * count:
+            break
+    return graph.drop("gained")
 
 
-def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56, steps: int = 2) -> DataFrame:
+def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56) -> DataFrame:
     """The nearest nodes found for ``queries (id)``, which are nodes of the graph: ``(id, near, score)``.
 
-    Each step looks at the neighbours of all nodes that a query holds and keeps the nearest.
+    Each step looks at the neighbours of all nodes that a query holds and keeps the nearest,
+    until it finds nothing nearer.
     """
     held = graph.join(queries, "id", "left_semi")
     blocks = -(-graph.count() // BLOCK_NODES) or 1
@@ -199,7 +219,7 @@ def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56, steps: i
         order = np.argsort(query, kind="stable")
         query, held = query[order], held[order]
         names, starts = np.unique(query, return_index=True)
-        found = []
+        found, nearer = [], []
         for name, a, b in zip(names.tolist(), starts.tolist(), [*starts[1:].tolist(), len(query)]):
             near = np.unique(np.append(np.frombuffer(b"".join(lists[i] for i in held[a:b]), np.int64), ids[held[a:b]]))
             near = near[near != name]
@@ -207,20 +227,28 @@ def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56, steps: i
             score = vectors[at] @ vectors[np.searchsorted(ids, name)]
             top = np.argsort(-score, kind="stable")[:size]
             found.append((np.full(len(top), name), near[top], score[top]))
-        return pa.Table.from_batches([_best(*(np.concatenate(x) for x in zip(*found)), size)])
-
-    for _ in range(steps):
+            # Rounding differs between steps, so a gain within it is none.
+            before = score[np.isin(near, ids[held[a:b]])]
+            gain = score[top].sum(dtype=np.float64) - before.sum(dtype=np.float64)
+            if len(top) > len(before) or gain > 1e-6 * np.abs(score[top]).sum(dtype=np.float64):
+                nearer.append(name)
+        best = pa.Table.from_batches([_best(*(np.concatenate(x) for x in zip(*found)), size)])
+        return best.append_column("moved", pa.array(np.isin(best.column("id").to_numpy(), nearer)))
+
+    settled = held.select("id", "near", "score").limit(0)
+    while held.limit(1).count():
         asked = held.select("id", "near").mapInArrow(spread, "block int, query long, id long")
         reached = asked.select("block", "id").distinct().join(graph.select("id", "near"), "id")
         own = asked.select("block", F.col("query").alias("id"))
         # Together, a block's lists name each node once.
         needed = reached.select("block", "near").repartition("block").mapInArrow(list_all, "block int, id long").union(own).union(asked.select("block", "id")).select(F.col("block").alias("to"), "id").distinct()
         known = needed.join(graph.select("id", "vec", "near"), "id")
-        held = materialize(asked.groupBy("block").cogroup(known.groupBy("to")).applyInArrow(step, "id long, near binary, score binary"), "greedy-search")
-    return held
+        found = materialize(asked.groupBy("block").cogroup(known.groupBy("to")).applyInArrow(step, "id long, near binary, score binary, moved boolean"), "greedy-search")
+        settled, held = settled.union(found.where("not moved").drop("moved")), found.where("moved")
+    return settled
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", size: int = 56, rounds: int = 6) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", size: int = 56, rounds: int | None = None) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows of each row where ``is_query`` holds.
 
     Ranks start at 1; ties go to the smaller id.  Scores are inner products in double

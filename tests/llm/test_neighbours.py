@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import neighbours
-from tessera.llm.neighbours import nearest_neighbours
+from tessera.llm.neighbours import greedy_search, nearest_neighbours
 
 
 def plain_nearest(rows, k):
@@ -40,3 +40,11 @@ def test_few_and_no_vectors(spark):
     rows = nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
     assert [tuple(r) for r in rows] == [(0, 1, 2, 1.0), (0, 2, 1, 0.5)]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_search_goes_on_while_it_finds_nearer_nodes(spark):
+    # Every node only knows the next one, which is nearer to the query.
+    nodes = [(i, np.array([i + 1, 0], np.float32).tobytes(), np.array([min(i + 1, 7)], np.int64).tobytes(), np.zeros(1, np.float32).tobytes()) for i in range(8)]
+    graph = spark.createDataFrame(nodes, "id long, vec binary, near binary, score binary")
+    found = greedy_search(graph, spark.createDataFrame([(0,)], "id long"), size=2).collect()
+    assert [np.frombuffer(r.near, np.int64).tolist() for r in found] == [[7, 6]]
