@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.language import UNDETERMINED, identify_language, learn_profiles
-from tessera.llm.quality import fit_quality, quality_score, train_quality
+from tessera.llm.quality import _logits, fit_quality, quality_score, train_quality
 from tests.llm.conftest import prose
 
 
@@ -32,6 +32,13 @@ def test_one_label_alone_scores_near_it():
     assert fit_quality([b"a b c"], np.array([1])).bias > 5
 
 
+def test_training_lasts_until_few_texts_are_told_apart():
+    rng = random.Random(3)
+    texts = [(prose(rng, 20) + " " + prose(rng, 20, "de" if i % 2 else "en")).encode() for i in range(10)]
+    labels = np.arange(10) % 2
+    assert ((_logits(texts, fit_quality(texts, labels)) > 0) == labels).all()
+
+
 def test_language_of_held_out_texts(make_documents):
     rng = random.Random(4)
     rows = [(i, prose(rng, rng.randint(10, 90), lang), lang, lang, 1) for i, lang in enumerate(["en", "de"] * 60)]
