@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, language, neighbours, quality, repair, repeats, shards, simhash
+from tessera.llm import alignment, bpe, decontaminate, exact, language, neighbours, quality, repair, repeats, shards, simhash
 from tessera.session import work_dir
 
 
@@ -101,3 +101,15 @@ def mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty nearest other vectors of every twentieth one."""
     return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the newest of all documents that have exactly its text."""
+    return exact.exact_duplicates(table(spark, base_dir, "documents"), keep_largest=True)
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_tokens(table(spark, base_dir, "documents"), tokenizer_spec("byte_bpe_50k.json"), model)
