@@ -32,6 +32,7 @@ from tessera.session import materialize
 
 PIECE_TOKENS = 256
 BLOCK_BYTES = 1 << 20
+COUNTED_LINKS = 1 << 20
 END = np.iinfo(np.int64).max
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 
@@ -144,7 +145,7 @@ class Aligner:
 
 
 def pack_pairs(a: np.ndarray, b: np.ndarray, size_b: int) -> np.ndarray:
-    return (a * size_b + b).astype("<u8")
+    return (a * size_b + b).astype("<i8")
 
 
 def _aligned(documents: DataFrame, spec: str, model: bytes, with_groups: bool) -> DataFrame:
@@ -184,15 +185,24 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, n)``: how often each packed id pair is linked in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        pairs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        waiting, held = [], 0
+
+        def counted() -> tuple[np.ndarray, np.ndarray]:
+            # What is held on to are different pairs, whose number the vocabularies bound.
+            new, times = np.unique(np.concatenate([*waiting, pairs[:0]]), return_counts=True)
+            both, at = np.unique(np.append(pairs, new), return_inverse=True)
+            return both, np.bincount(at, np.append(n, times), len(both)).astype(np.int64)
+
         for batch in batches:
             for links in batch.column(0):
-                # Counted in blocks; what is held are different pairs, which the vocabularies bound.
-                new = np.frombuffer(links.as_buffer(), "<u8")
-                pairs, n = np.append(pairs, new), np.append(n, np.ones(len(new), np.int64))
-            pairs, at = np.unique(pairs, return_inverse=True)
-            n = np.bincount(at, n, len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n)], ["pair", "n"])
+                waiting.append(np.frombuffer(links.as_buffer(), "<i8"))
+                held += len(waiting[-1])
+                if held >= COUNTED_LINKS:
+                    pairs, n = counted()
+                    waiting, held = [], 0
+        pairs, n = counted()
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     return aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
