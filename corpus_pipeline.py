@@ -27,18 +27,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that occur more than once out of the texts."""
-    found = repeats.remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, repeats.text_without_repeats(F.col("repeats"))).otherwise(F.col("text"))
-    cut = found.withColumn("text", text)
-    return cut.withColumn("n_chars", F.when(F.col("repeats.n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Cut passages of 200 bytes or more that occur more than once out of the texts; what has no text left goes."""
+    cut = repeats.cut_repeats(docs)
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     index = decontaminate.benchmark_index(table(spark, sf_dir, "benchmark"))
-    found = docs.withColumn("_found", decontaminate.contamination(F.col("text"), index))
-    return found.where(~decontaminate.is_contaminated(F.col("_found"))).select(docs.columns)
+    return docs.where(~decontaminate.is_contaminated(decontaminate.contamination(F.col("text"), index)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,10 +44,11 @@ class BytePairCodec:
     """Encodes and decodes with the vocabulary of ``spec``, the JSON text of a byte-level tokenizer file.
 
     Ids are handled as little-endian unsigned 32-bit integers in a byte string.
-    ``kept_words`` bounds how many encoded words and word groups are remembered.
+    ``kept_words`` bounds how many encoded words and word groups are remembered.  They have 32
+    characters at most, so the default takes some 40 MB in each worker process.
     """
 
-    def __init__(self, spec: str, kept_words: int = 1_000_000) -> None:
+    def __init__(self, spec: str, kept_words: int = 200_000) -> None:
         parsed = json.loads(spec)
         vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
         letters = byte_letters()

@@ -86,7 +86,7 @@ def link_quotes(messages: DataFrame, thread_col: str = "conv_id", order_col: str
     """
     rows = messages.select(F.col(thread_col).alias("thread"), F.col(order_col).alias("message"), F.col(role_col).alias("role"), F.col(text_col).isNull().alias("empty"), quote_lines(F.col(text_col)).alias("lines"))
     own = F.filter("lines", lambda x: x["level"] == 0)
-    text = F.when(~F.col("empty"), F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")))
+    text = F.when(~F.col("empty"), F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), F.lit(" \n")))
     rows = rows.select("thread", "message", "role", text.alias("text"), F.transform("lines", lambda x: F.struct(x["level"].alias("level"), _named(x["line"]).alias("name"))).alias("lines"))
     lines = materialize(rows, "message-lines")
     sent = lines.where("thread is not null and message is not null").select("thread", "message", _names(own).alias("own"), _passages(F.col("lines")).alias("passages"))

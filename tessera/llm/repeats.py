@@ -315,26 +315,44 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), n
 
 
+def _marked(documents: DataFrame, text_col: str, length: int, shard_bytes: int) -> DataFrame:
+    """``(row, repeats)``: each document whole, beside what :func:`remove_repeats` tells about it."""
+    raw = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = documents.select(F.struct("*").alias("row"), raw.alias("text"), F.xxhash64(raw).alias("k1"), F.xxhash64(F.lit(1), raw).alias("k2"))
+    texts = keyed.select("k1", "k2", "text").where(F.octet_length("text") >= length)
+    found = repeated_ranges(texts, length, shard_bytes).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+
+    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def strip(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        rows = [(*_kept(t, r), len(t)) for t, r in zip(as_bytes(texts), ranges.to_pylist())]
+        kept, removed, spans, size = zip(*rows) if rows else ((), (), (), ())
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_bytes", "n_removed", "n_spans"])
+
+    return keyed.join(found, ["k1", "k2"], "left").select("row", strip("text", "ranges").alias("repeats"))
+
+
 def remove_repeats(documents: DataFrame, text_col: str = "text", length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
     """Add a struct ``repeats`` to every row: ``kept`` (binary), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     ``kept`` holds the bytes of the text that no string of ``length`` bytes covers that also
     starts elsewhere in the corpus, in the same text or in a copy of it.  ``n_spans`` counts the
     maximal removed stretches.  Null texts count as empty; texts shorter than ``length`` stay.
+    A column that is named ``repeats`` already is replaced.
     """
-    raw = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = documents.withColumn("_k1", F.xxhash64(raw)).withColumn("_k2", F.xxhash64(F.lit(1), raw))
-    texts = keyed.select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
-    found = repeated_ranges(texts, length, shard_bytes).groupBy(F.col("k1").alias("_f1"), F.col("k2").alias("_f2")).agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
+    others = [F.col("row")[name].alias(name) for name in documents.columns if name != "repeats"]
+    return _marked(documents, text_col, length, shard_bytes).select(*others, "repeats")
 
-    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def strip(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = [(*_kept(t, r), len(t)) for t, r in zip(as_bytes(texts), ranges.to_pylist())]
-        kept, removed, spans, size = zip(*rows) if rows else ((), (), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = keyed.join(found, (F.col("_k1") == F.col("_f1")) & (F.col("_k2") == F.col("_f2")), "left")
-    return joined.select(*documents.columns, strip(raw, F.col("_ranges")).alias("repeats"))
+def cut_repeats(documents: DataFrame, text_col: str = "text", length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
+    """``documents`` with repeated strings of ``length`` bytes cut out of their texts.
+
+    A document that this leaves without text is dropped; texts without repeats, null and empty
+    ones among them, stay as they are.  All other columns are kept, whatever their names.
+    """
+    marked = _marked(documents, text_col, length, shard_bytes)
+    cut = F.when(F.col("repeats.n_removed") > 0, text_without_repeats(F.col("repeats"))).otherwise(F.col("row")[text_col])
+    left = marked.select("row", "repeats.n_removed", cut.alias("cut")).where("n_removed = 0 or cut <> ''")
+    return left.select(*[F.col("cut" if name == text_col else f"row.`{name}`").alias(name) for name in documents.columns])
 
 
 def text_without_repeats(repeats: Column) -> Column:

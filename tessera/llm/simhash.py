@@ -222,7 +222,6 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     lone = groups.where("component_id is null").groupBy("doc_id", "root").agg(F.min("code").alias("code")).select("doc_id", "code")
     unclear = kept.where("uses > 1").select("doc_id", "code").union(lone)
     rows = documents.where(F.col(id_col).isNull()).unionByName(documents.join(unclear.where("doc_id is not null").select(F.col("doc_id").alias(id_col)), id_col, "left_semi").select(documents.columns))
-    marked = rows.withColumn("_code", fingerprint(F.col(text_col), shingle))
-    unclear = unclear.select(F.col("doc_id").alias("_id"), F.col("code").alias("_code"))
-    picked = marked.join(unclear, (marked["_code"] == unclear["_code"]) & marked[id_col].eqNullSafe(unclear["_id"]), "left_semi")
-    return alone.unionByName(picked.dropDuplicates([id_col, "_code"]).select(documents.columns))
+    marked = rows.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("found"))
+    picked = marked.join(unclear, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("found") == F.col("code")), "left_semi")
+    return alone.unionByName(picked.dropDuplicates(["id", "found"]).select("row.*"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 # Long texts are cut into pieces of this many bytes where features are counted, so the
 # arrays a task holds stay small whatever the length of one text.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 
 def as_bytes(column: pa.Array) -> list[bytes | None]:

@@ -21,7 +21,7 @@ def test_replies(spark):
     assert got == {
         (1, 0): (None, 0, 0, "How do I sort  a table?\nThanks"),
         (1, 1): (0, 0, 1, "With orderBy."),
-        (1, 2): (1, 0, 2, "And backwards?") if got[(1, 2)][3] == "And backwards?" else (1, 0, 2, "\nAnd backwards?"),
+        (1, 2): (1, 0, 2, "And backwards?"),
         (1, 3): (None, 3, 0, "A new question"),
         (1, 4): (3, 3, 1, "Use desc."),
         (1, 5): (None, 5, 0, "Hello"),
