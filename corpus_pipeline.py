@@ -40,8 +40,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text decoded from them."""
-    coded = bpe.encode_decode(F.col("text"), tokenizer_spec("byte_bpe_50k.json"), with_ids=True)
-    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.n_tokens", "coded.ids_sha256", "coded.decoded_sha256", "coded.ids")
+    return bpe.encode_rows(docs, tokenizer_spec("byte_bpe_50k.json"))
 
 
 STAGES = [

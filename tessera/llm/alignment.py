@@ -30,8 +30,8 @@ from tessera.llm.bpe import WORDS, byte_letters
 from tessera.llm.textio import worker_state
 from tessera.session import materialize
 
-PIECE_TOKENS = 256
-BLOCK_BYTES = 1 << 20
+PIECE_TOKENS = 128
+BLOCK_BYTES = 1 << 18
 COUNTED_LINKS = 1 << 20
 END = np.iinfo(np.int64).max
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"

@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 import json
 import struct
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.textio import worker_state
@@ -26,6 +27,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The regex module counts the separators \x1c to \x1f as white space, Unicode does not.
 WORDS = WORDS.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s+", r"\p{White_Space}+")
 ID_BYTES = 4
+BLOCK_BYTES = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -139,28 +141,58 @@ class BytePairCodec:
         return b"".join(map(self.strings.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-def encode_decode(text: Column, spec: str, with_ids: bool = False) -> Column:
+def encode_decode(text: Column, spec: str) -> Column:
     """Encode each text with the tokenizer file content ``spec``, then decode its ids.
 
     Gives a struct: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` (lower-case hex of the
-    ids as little-endian 32-bit integers and of the decoded text), with ``with_ids`` also
-    ``ids`` (those integers as binary) and ``decoded``.  A null text is encoded as an empty one.
+    ids as little-endian 32-bit integers and of the decoded text).  A null text is encoded as
+    an empty one.
     """
-    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
-    fields += [("ids", pa.binary()), ("decoded", pa.string())] if with_ids else []
-    kinds = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids binary, decoded string" if with_ids else "")
-    name = "codec_" + hashlib.sha256(spec.encode()).hexdigest()
+    name = _codec_name(spec)
 
-    @F.arrow_udf(kinds)
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def code(texts: pa.Array) -> pa.Array:
         codec = worker_state(name, lambda: BytePairCodec(spec))
-        out = []
-        for text in texts:
-            ids = codec.encode(text.as_py())
-            decoded = codec.decode(ids)
-            row = (len(ids) // ID_BYTES, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-            out.append(row + ((ids, decoded) if with_ids else ()))
-        columns = list(zip(*out)) or [()] * len(fields)
-        return pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], [n for n, _ in fields])
+        columns = list(zip(*(_digests(codec, codec.encode(text.as_py())) for text in texts))) or [()] * 3
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return code(text)
+
+
+def encode_rows(documents: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)`` of every document; see :func:`encode_decode`.
+
+    ``ids`` are little-endian 32-bit integers.  They leave a task in blocks of ``BLOCK_BYTES``,
+    so it never holds more than those of one block or one text.
+    """
+    name = _codec_name(spec)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = worker_state(name, lambda: BytePairCodec(spec))
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+
+        for batch in batches:
+            rows, held = [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = codec.encode(text.as_py())
+                rows.append((doc_id, *_digests(codec, ids), ids))
+                held += len(ids)
+                if held >= BLOCK_BYTES:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+            if rows:
+                yield batch_of(rows)
+
+    rows = documents.select(F.col(id_col).cast("long"), text_col)
+    return rows.mapInArrow(code, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary")
+
+
+def _codec_name(spec: str) -> str:
+    return "codec_" + hashlib.sha256(spec.encode()).hexdigest()
+
+
+def _digests(codec: BytePairCodec, ids: bytes) -> tuple[int, str, str]:
+    return len(ids) // ID_BYTES, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids).encode()).hexdigest()

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.textio import as_bytes
@@ -315,18 +315,22 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), n
 
 
-def _marked(documents: DataFrame, text_col: str, length: int, shard_bytes: int) -> DataFrame:
-    """``(row, repeats)``: each document whole, beside what :func:`remove_repeats` tells about it."""
+def _marked(documents: DataFrame, text_col: str, length: int, shard_bytes: int, as_text: bool = False) -> DataFrame:
+    """``(row, repeats)``: each document whole, beside what :func:`remove_repeats` tells about it.
+
+    With ``as_text`` the kept bytes come as text, without the characters that a cut has split.
+    """
     raw = F.coalesce(F.col(text_col), F.lit(""))
     keyed = documents.select(F.struct("*").alias("row"), raw.alias("text"), F.xxhash64(raw).alias("k1"), F.xxhash64(F.lit(1), raw).alias("k2"))
     texts = keyed.select("k1", "k2", "text").where(F.octet_length("text") >= length)
     found = repeated_ranges(texts, length, shard_bytes).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
-    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def strip(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = [(*_kept(t, r), len(t)) for t, r in zip(as_bytes(texts), ranges.to_pylist())]
         kept, removed, spans, size = zip(*rows) if rows else ((), (), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_bytes", "n_removed", "n_spans"])
+        kept = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+        return pa.StructArray.from_arrays([kept, pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_bytes", "n_removed", "n_spans"])
 
     return keyed.join(found, ["k1", "k2"], "left").select("row", strip("text", "ranges").alias("repeats"))
 
@@ -349,17 +353,6 @@ def cut_repeats(documents: DataFrame, text_col: str = "text", length: int = 200,
     A document that this leaves without text is dropped; texts without repeats, null and empty
     ones among them, stay as they are.  All other columns are kept, whatever their names.
     """
-    marked = _marked(documents, text_col, length, shard_bytes)
-    cut = F.when(F.col("repeats.n_removed") > 0, text_without_repeats(F.col("repeats"))).otherwise(F.col("row")[text_col])
-    left = marked.select("row", "repeats.n_removed", cut.alias("cut")).where("n_removed = 0 or cut <> ''")
-    return left.select(*[F.col("cut" if name == text_col else f"row.`{name}`").alias(name) for name in documents.columns])
-
-
-def text_without_repeats(repeats: Column) -> Column:
-    """The kept bytes as text; characters that a cut has split are dropped."""
-
-    @F.arrow_udf("string")
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([b.decode("utf-8", "ignore") for b in as_bytes(kept)], pa.string())
-
-    return decode(repeats["kept"])
+    marked = _marked(documents, text_col, length, shard_bytes, as_text=True).where("repeats.n_removed = 0 or repeats.kept <> ''")
+    cut = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("row")[text_col])
+    return marked.select(*[(cut if name == text_col else F.col("row")[name]).alias(name) for name in documents.columns])

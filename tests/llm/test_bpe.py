@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.bpe import BytePairCodec, encode_decode
+from tessera.llm.bpe import BytePairCodec, encode_decode, encode_rows
 from tests.llm.conftest import prose
 
 ODD = ["", "  a  b ", "a\n\n b", "it's  \t x", "\x1c\x1d a", " x  ", "a<|endoftext|>b <|endoftext|>", " lead", "trail ", "日本語 テスト 👩‍👩‍👧", "x" * 5000, "ab" * 3000, "a\u0085b \u0085 c", "don't we'll I'M", "١٢٣ ½²", " \n a", "a \nb", "a\n b", "é ́x", "nul\x00 \x7f"]
@@ -33,9 +33,11 @@ def test_partial_characters_decode_to_replacements(spec):
 
 def test_column(spec, make_documents):
     documents = make_documents([(1, "a b"), (1, "a b"), (None, None), (3, "")])
-    rows = documents.select(encode_decode(F.col("text"), spec, with_ids=True).alias("c")).select("c.*").collect()
+    rows = documents.select(encode_decode(F.col("text"), spec).alias("c")).select("c.*").collect()
+    coded = encode_rows(documents, spec).collect()
+    assert [tuple(r)[1:4] for r in coded] == [tuple(r) for r in rows] and [r.doc_id for r in coded] == [1, 1, None, 3]
     empty = hashlib.sha256(b"").hexdigest()
-    assert [(r.n_tokens, r.decoded) for r in rows] == [(2, "a b"), (2, "a b"), (0, ""), (0, "")]
-    assert rows[0].ids_sha256 == hashlib.sha256(rows[0].ids).hexdigest()
+    assert [(r.n_tokens, r.decoded_sha256) for r in rows] == [(n, hashlib.sha256(t).hexdigest()) for n, t in ((2, b"a b"), (2, b"a b"), (0, b""), (0, b""))]
+    assert rows[0].ids_sha256 == hashlib.sha256(coded[0].ids).hexdigest()
     assert (rows[2].ids_sha256, rows[3].decoded_sha256) == (empty, empty)
     assert documents.limit(0).select(encode_decode(F.col("text"), spec)).count() == 0

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import common_prefixes, remove_repeats, suffix_array, text_without_repeats
+from tessera.llm.repeats import common_prefixes, cut_repeats, remove_repeats, suffix_array
 from tests.llm.conftest import prose
 
 
@@ -49,6 +49,6 @@ def test_removal_equals_a_plain_comparison(make_documents, rng, shard_bytes):
 def test_cut_characters_and_empty_table(make_documents):
     shared = "é" * 120
     documents = make_documents([(1, "a" + shared), (2, "b" + shared)])
-    kept = remove_repeats(documents, length=51).select(text_without_repeats(F.col("repeats")).alias("t"))
+    kept = cut_repeats(documents, length=51).select(F.col("text").alias("t"))
     assert sorted(r.t for r in kept.collect()) == ["a", "b"]
     assert remove_repeats(documents.limit(0)).count() == 0
