@@ -17,7 +17,7 @@ Side effects (staging versions, publishing, audit and outbox rows) live in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -205,58 +205,42 @@ def _rule_violation(value: Column, rule: Column, arg: Column) -> Column:
     return violated
 
 
-def validate_files(
-    files: DataFrame, parsed: DataFrame, cells: DataFrame, validation_rules: DataFrame
-) -> DataFrame:
-    """Violation counts and verdict per ``(feed, archive_path)`` to validate.
+def rule_violations(files: DataFrame, parsed: DataFrame, cells: DataFrame, validation_rules: DataFrame) -> DataFrame:
+    """One row per data row and rule that it breaks, for every ``(feed, archive_path)`` of ``files``.
 
-    ``files`` holds the distinct ``(feed, archive_path)`` pairs to check.  Rules
-    are small configuration; cell work is spread over all
-    files, and uniqueness is decided per ``(file, rule, value)`` group.
+    Gives ``feed``, ``archive_path``, ``row_no``, the rule's ``column_name``, ``rule`` and
+    ``severity``, and ``value``, the cell that breaks it (null for a rule over several columns).
+    A rule whose column the header lacks is broken by every row.  Rules are small configuration;
+    cell work is spread over all files, and uniqueness is decided per value of a file.
     """
-    rules = (
-        validation_rules.dropDuplicates(["feed", "column_name", "rule"])
-        .withColumn("rule_id", F.concat_ws("\u0001", "feed", "column_name", "rule"))
-        .withColumn("cols", F.split("column_name", ",", -1))
-    )
-    fmeta = files.join(csv_files(parsed).select("archive_path", "header", F.col("rows").alias("n_rows")), "archive_path")
-    per_rule = fmeta.join(rules, "feed").withColumn(
-        "missing", ~F.forall("cols", lambda c: F.array_contains(F.col("header"), c))
-    )
-
+    rules = validation_rules.dropDuplicates(["feed", "column_name", "rule"]).withColumn("cols", F.split("column_name", ",", -1))
+    found = ["feed", "archive_path", "row_no", "column_name", "rule", "severity", "value"]
     file_cells = cells.join(files, "archive_path")
-    simple_rules = rules.where(F.col("rule") != "unique")
-    cell_hits = (
-        file_cells.join(simple_rules, ["feed", "column_name"])
-        .where(_rule_violation(F.col("value"), F.col("rule"), F.col("arg")))
-        .groupBy("archive_path", "rule_id")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
+    broken = file_cells.join(rules.where("rule <> 'unique'"), ["feed", "column_name"]).where(_rule_violation(F.col("value"), F.col("rule"), F.col("arg"))).select(found)
 
-    unique_rules = rules.where(F.col("rule") == "unique").select(
-        "feed", "rule_id", "cols", F.explode("cols").alias("column_name")
-    )
-    keyed = (
-        file_cells.join(unique_rules, ["feed", "column_name"])
-        .groupBy("archive_path", "rule_id", "row_no")
-        .agg(F.first("cols").alias("cols"), F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("m"))
-        .select("archive_path", "rule_id", F.transform("cols", lambda c: F.try_element_at(F.col("m"), c)).alias("k"))
-        .where(F.forall("k", lambda v: v.isNotNull()))
-    )
-    unique_hits = (
-        keyed.groupBy("archive_path", "rule_id", "k")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") >= 2)
-        .groupBy("archive_path", "rule_id")
-        .agg(F.sum("c").alias("hits"))
-    )
-    hits = cell_hits.unionByName(unique_hits)
-    counted = per_rule.join(hits, ["archive_path", "rule_id"], "left").withColumn(
-        "violations", F.when(F.col("missing"), F.col("n_rows")).otherwise(F.coalesce(F.col("hits"), F.lit(0)))
-    )
-    per_file = counted.groupBy("feed", "archive_path").agg(
-        F.sum(F.when(F.col("severity") == "error", F.col("violations")).otherwise(0)).alias("errors"),
-        F.sum(F.when(F.col("severity") == "warning", F.col("violations")).otherwise(0)).alias("warnings"),
+    unique = rules.where("rule = 'unique'").select("feed", F.col("column_name").alias("listed"), "rule", "severity", "cols", F.explode("cols").alias("column_name"))
+    row = ["feed", "archive_path", "row_no", "listed", "rule", "severity"]
+    keyed = file_cells.join(unique, ["feed", "column_name"]).groupBy(*row, "cols").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("m"))
+    keyed = keyed.select(*row, F.transform("cols", lambda c: F.try_element_at(F.col("m"), c)).alias("k")).where(F.forall("k", lambda v: v.isNotNull()))
+    key = ["feed", "archive_path", "listed", "k"]
+    shared = keyed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    value = F.when(F.size("k") == 1, F.get("k", F.lit(0)))
+    repeated = keyed.join(shared, key).withColumn("value", value).withColumnRenamed("listed", "column_name").select(found)
+
+    headers = files.join(csv_files(parsed).select("archive_path", "header", "rows"), "archive_path").where("rows > 0")
+    lacking = headers.join(rules, "feed").where(~F.forall("cols", lambda c: F.array_contains(F.col("header"), c)))
+    every_row = lacking.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.col("rows")))).withColumn("value", F.lit(None).cast("string")).select(found)
+    return broken.union(repeated).union(every_row)
+
+
+def validate_files(
+    files: DataFrame, parsed: DataFrame, cells: DataFrame, validation_rules: DataFrame
+) -> DataFrame:
+    """Violation counts and verdict per distinct ``(feed, archive_path)`` of ``files``."""
+    per_file = (
+        rule_violations(files, parsed, cells, validation_rules)
+        .groupBy("feed", "archive_path")
+        .agg(F.count_if(F.col("severity") == "error").alias("errors"), F.count_if(F.col("severity") == "warning").alias("warnings"))
     )
     out = files.join(per_file, ["feed", "archive_path"], "left").join(
         csv_files(parsed).select("archive_path", "rows"), "archive_path"
@@ -441,3 +425,62 @@ def feed_outcome_summary(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "rejected").alias("rejected"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
     )
+
+
+def feed_rule_violations(outcomes: DataFrame, parsed: DataFrame, validation_rules: DataFrame) -> DataFrame:
+    """Every rule violation of each validated arrival's file, with its row number and cell."""
+    judged = outcomes.where(F.col("verdict").isNotNull()).select("arrival_id", "feed", "archive_path")
+    files = judged.select("feed", "archive_path").distinct()
+    cells = csv_cells(parsed.join(files.select("archive_path").distinct(), "archive_path", "left_semi"))
+    found = rule_violations(files, parsed, cells, validation_rules)
+    return judged.join(found, ["feed", "archive_path"]).select("arrival_id", "feed", "row_no", "column_name", "rule", "severity", "value")
+
+
+def published_versions(outcomes: DataFrame) -> DataFrame:
+    """Published arrivals with the one that their live table held before, in archive order."""
+    order = Window.partitionBy("env", "table_name").orderBy("archive_datetime", "arrival_id")
+    before = F.lag(F.struct("arrival_id", "archive_path", "rows_loaded")).over(order)
+    published = outcomes.where(F.col("outcome") == "published").withColumn("before", before)
+    return published.select(
+        "env",
+        "table_name",
+        "arrival_id",
+        F.col("before.arrival_id").alias("previous_arrival_id"),
+        "archive_path",
+        F.col("before.archive_path").alias("previous_path"),
+        F.coalesce("before.rows_loaded", F.lit(0)).alias("rows_before"),
+        F.col("rows_loaded").alias("rows_after"),
+    )
+
+
+def changed_rows(versions: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Rows that each version of a live table added or removed: ``(arrival_id, change, copies, row)``.
+
+    ``row`` lists the filled cells by column name as JSON, so neither the order of columns nor one
+    that a file lacks matters.  Equal rows of a file are counted first; only their counts meet.
+    """
+    cells = F.array_sort(F.filter(F.arrays_zip(F.col("header").alias("column"), F.col("record").alias("value")), lambda c: c["value"].isNotNull()))
+    rows = parsed.where("row_no > 0").groupBy("archive_path", F.to_json(cells).alias("row")).agg(F.count("*").alias("n"))
+    after = versions.select("arrival_id", "archive_path", F.lit(1).alias("sign"))
+    before = versions.where("previous_path is not null").select("arrival_id", F.col("previous_path").alias("archive_path"), F.lit(-1).alias("sign"))
+    gained = after.union(before).join(rows, "archive_path").groupBy("arrival_id", "row").agg(F.sum(F.col("sign") * F.col("n")).alias("gain"))
+    change = F.when(F.col("gain") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return gained.where("gain <> 0").select("arrival_id", change.alias("change"), F.abs("gain").alias("copies"), "row")
+
+
+def live_table_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many rows each published arrival added to its live table, removed from it and left as they were."""
+    copies = lambda change: F.sum(F.when(F.col("change") == change, F.col("copies")).otherwise(0))
+    counted = changes.groupBy("arrival_id").agg(copies("added").alias("added"), copies("removed").alias("removed"))
+    added, removed = F.coalesce("added", F.lit(0)), F.coalesce("removed", F.lit(0))
+    return versions.join(counted, "arrival_id", "left").select(
+        "env",
+        "table_name",
+        "arrival_id",
+        "previous_arrival_id",
+        "rows_before",
+        "rows_after",
+        added.alias("added"),
+        removed.alias("removed"),
+        (F.col("rows_after") - added).alias("unchanged"),
+    )

@@ -15,10 +15,11 @@ broadcast because they are small configuration.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
+from tessera.session import materialize
 
 HEADERS = ["Header_1", "Header_2", "Header_3", "Header_4", "Header_5"]
 
@@ -330,6 +331,13 @@ def write_day(text: str | Column) -> Column:
     return F.coalesce(*[F.to_date(F.try_to_timestamp(t, F.lit(f))) for f in WRITE_TIME_FORMATS])
 
 
+def write_time(text: str | Column) -> Column:
+    """A write time in any of the known layouts, without a time zone, else null."""
+    t = F.col(text) if isinstance(text, str) else text
+    spelled = F.regexp_replace(t, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})\z", "$3-$1-$2 $4:00")
+    return F.when(spelled.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), spelled.try_cast("timestamp_ntz"))
+
+
 def machine_daily_files(readings: DataFrame) -> DataFrame:
     """Distinct files and reading rows per machine and write day.
 
@@ -348,3 +356,33 @@ def machine_daily_files(readings: DataFrame) -> DataFrame:
     return per_file.groupBy("machine", "day").agg(
         F.count(F.lit(1)).alias("files"), F.sum("n").alias("rows")
     )
+
+
+def write_times(readings: DataFrame) -> DataFrame:
+    """The earliest readable write time of each file: ``(entity, write_time)``."""
+    return readings.groupBy(tx.base_name("FileName").alias("entity")).agg(F.min(write_time("LastWriteTime")).alias("write_time")).where("write_time is not null")
+
+
+def setting_history(dedup: DataFrame, times: DataFrame) -> DataFrame:
+    """Each value of a machine's setting beside the one in the machine's previous file that has it.
+
+    A machine with very many files is spread over tasks: its series is cut into days, and each
+    day but the first starts from the last value before it, handed on by one row a day.
+    """
+    series = ["machine", "FeatureName_io"]
+    rows = dedup.where("machine is not null and value is not null").join(times, "entity").select(*series, "entity", "write_time", "value", F.to_date("write_time").alias("day"), F.lit(False).alias("carried"))
+    rows = materialize(rows, "setting-series")
+    last = rows.groupBy(*series, "day").agg(F.max(F.struct("write_time", "entity", "value")).alias("l"))
+    next_day = F.lead("day").over(Window.partitionBy(*series).orderBy("day"))
+    carried = last.select(*series, "l.entity", "l.write_time", "l.value", next_day.alias("day"), F.lit(True).alias("carried")).where("day is not null")
+    before = Window.partitionBy(*series, "day").orderBy("write_time", "entity")
+    linked = rows.union(carried).withColumn("before", F.lag(F.struct("entity", "value")).over(before)).where("not carried")
+    return linked.select(
+        *series,
+        "entity",
+        "write_time",
+        "value",
+        F.col("before.entity").alias("previous_entity"),
+        F.col("before.value").alias("previous_value"),
+        (F.col("value") - F.col("before.value")).alias("change"),
+    )

@@ -56,6 +56,8 @@ class OutputSpec:
     output: str
     intercept: float | None
     terms: list[tuple[str, float, float | None]] = field(default_factory=list)
+    # What a missing input contributes in a trained model; None for weights with fill values.
+    when_missing: dict[str, float] | None = None
 
 
 def current_models(model_catalog: DataFrame) -> list[ModelDef]:
@@ -146,12 +148,23 @@ def linear_prediction_sql(spec: OutputSpec, alias: dict[str, str]) -> str:
     Models are compiled to one SQL text that the JVM parses once, instead of
     thousands of individual column objects.
     """
+    if spec.when_missing is not None:
+        return trained_prediction_sql(spec, alias)
     parts = [sql_double(spec.intercept if spec.intercept is not None else 0.0)]
     for name, w, fill in spec.terms:
         parts.append(f"coalesce({sql_double(w)} * coalesce({_value_sql(alias[name])}, {sql_double(fill)}), 0D)")
     return "(" + " + ".join(parts) + ")"
 
 
+def trained_prediction_sql(spec: OutputSpec, alias: dict[str, str]) -> str:
+    """SQL for a trained model: each input adds its weighted value or, if it has no finite one, what a gap adds."""
+    parts = [sql_double(spec.intercept)]
+    for name, w, _ in spec.terms:
+        c = alias[name]
+        parts.append(f"(CASE WHEN abs({c}) < double('Infinity') THEN {sql_double(w)} * {c} ELSE {sql_double(spec.when_missing[name])} END)")
+    return "(" + " + ".join(parts) + ")"
+
+
 def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
     """Per entity and model, the model's input values in catalog order (nulls where missing)."""
     names = list(dict.fromkeys(n for m in models for n in m.inputs))
@@ -171,14 +184,18 @@ def align_model_inputs(dedup: DataFrame, models: list[ModelDef]) -> DataFrame:
 def score_entities(dedup: DataFrame, specs: list[OutputSpec], with_machine: bool = False) -> DataFrame:
     """Per entity and spec: prediction, whether the output was measured, and its value."""
     names = list(dict.fromkeys([n for s in specs for n, _, _ in s.terms] + [s.output for s in specs]))
-    wide, alias = entity_wide(dedup, names, with_machine)
+    return score_wide(*entity_wide(dedup, names, with_machine), specs)
+
+
+def score_wide(wide: DataFrame, alias: dict[str, str], specs: list[OutputSpec]) -> DataFrame:
+    """:func:`score_entities` over readings that are pivoted already."""
     rows = "array(" + ", ".join(
         f"named_struct('model_name', {sql_string(s.model)}, 'output_name', {sql_string(s.output)}, "
         f"'prediction', {linear_prediction_sql(s, alias)}, "
         f"'observed', {alias[s.output]} IS NOT NULL, 'actual', {_value_sql(alias[s.output])})"
         for s in specs
     ) + ")"
-    keys = ["entity", "machine"] if with_machine else ["entity"]
+    keys = [c for c in wide.columns if c in ("entity", "machine")]
     return wide.select(*keys, F.explode(F.expr(rows)).alias("s")).select(*keys, "s.*")
 
 
@@ -240,14 +257,15 @@ def report_names(clean: DataFrame) -> DataFrame:
 
 
 def prediction_report(
-    dedup: DataFrame, models: list[ModelDef], model_weights: DataFrame, spec_limits: DataFrame
+    dedup: DataFrame, models: list[ModelDef], specs: list[OutputSpec], spec_limits: DataFrame, with_machine: bool = False
 ) -> DataFrame:
     """One row per entity and catalog output: owning model's prediction, status and limits.
 
-    An output the entity never measured is 'Not found' with a null prediction.
+    ``specs`` are the models' outputs, from fixed weights or trained.  An output the entity
+    never measured is 'Not found' with a null prediction.
     """
     owners = output_owners(models)
-    specs = [s for s in linear_specs(models, model_weights) if owners.get(s.output) == s.model]
+    specs = [s for s in specs if owners.get(s.output) == s.model]
     limits = {r["FeatureName_io"]: r for r in first_limits(spec_limits).collect()}
     with_limits = []
     for s in specs:
@@ -255,7 +273,7 @@ def prediction_report(
         with_limits.append((s, None if lim is None else lim["lower_limit"], None if lim is None else lim["upper_limit"]))
     lim_map_lo = F.expr("map(" + ", ".join(f"{sql_string(s.output)}, {sql_double(lo)}" for s, lo, _ in with_limits) + ")")
     lim_map_hi = F.expr("map(" + ", ".join(f"{sql_string(s.output)}, {sql_double(hi)}" for s, _, hi in with_limits) + ")")
-    scored = score_entities(dedup, specs, with_machine=True)
+    scored = score_entities(dedup, specs, with_machine)
     pred = F.when(F.col("observed"), F.col("prediction"))
     lo = lim_map_lo[F.col("output_name")]
     hi = lim_map_hi[F.col("output_name")]
@@ -269,7 +287,7 @@ def prediction_report(
         lo.alias("lower_limit"),
         hi.alias("upper_limit"),
         in_limits(pred, lo, hi).alias("in_spec"),
-        "machine",
+        *["machine"] * with_machine,
     )
 
 

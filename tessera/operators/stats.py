@@ -134,9 +134,10 @@ def approx_distinct_files(grouped: DataFrame, log2_entries: int = 13) -> DataFra
     """Estimated distinct entities per feature key, in one pass.
 
     A theta sketch keeps up to ``2 ** log2_entries`` hashes per key: smaller counts are
-    exact, larger ones are off by about one percent.
+    exact, larger ones are off by about one percent.  A sketch skips empty texts, so each
+    entity gets a letter in front.
     """
-    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(entity, {log2_entries}))")
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg('=' || entity, {log2_entries}))")
     return grouped.groupBy("FeatureName_io").agg(sketch.cast("double").alias("approx_files"))
 
 

@@ -53,6 +53,26 @@ def validate_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.validate_feeds(_outcomes(spark, base_dir))
 
 
+def feed_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of a validated file that breaks a rule, for its sender to correct."""
+    parsed = materialize(ig.parsed_feed_files(Tables(spark, base_dir).feed_files), "parsed-feeds")
+    outcomes = materialize(_outcomes(spark, base_dir, parsed), "arrival-outcomes")
+    return ig.feed_rule_violations(outcomes, parsed, Tables(spark, base_dir).validation_rules)
+
+
+def live_table_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each published file changed in its live table, which every load replaces whole.
+
+    The added and removed rows themselves are written as the table ``changes`` below ``out_dir``,
+    by default a new folder below the session's checkpoint folder.
+    """
+    parsed = materialize(ig.parsed_feed_files(Tables(spark, base_dir).feed_files), "parsed-feeds")
+    versions = materialize(ig.published_versions(_outcomes(spark, base_dir, parsed)), "live-versions")
+    path = f"{out_dir or work_dir(spark, 'table-changes')}/changes"
+    ig.changed_rows(versions, parsed).write.parquet(path)
+    return ig.live_table_changes(versions, spark.read.parquet(path))
+
+
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived files with byte-identical content under different paths."""
     return ig.duplicate_deliveries(Tables(spark, base_dir).feed_files)

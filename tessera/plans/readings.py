@@ -162,3 +162,8 @@ def first_reading_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each file's first reading lies within its feature's Tukey inner fences."""
     grouped = load_grouped(spark, base_dir)
     return ol.first_reading_fences(rd.dedup_readings(grouped), grouped)
+
+
+def setting_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every setting of each machine changed from one exported file to the next."""
+    return rd.setting_history(load_dedup(spark, base_dir), rd.write_times(Tables(spark, base_dir).readings))

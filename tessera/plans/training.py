@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import catalog_models as cm
 from tessera.operators import scoring as sc
 from tessera.operators import training as tr
 from tessera.plans.readings import load_dedup
@@ -151,3 +152,16 @@ def alignment_predictions(
     path = model_dir or work_dir(spark, "alignment-saved")
     tr.fit_gap_trees(files, len(m.inputs)).write().overwrite().save(path)
     return tr.score_all(path, files, len(m.inputs))
+
+
+def train_catalog_models(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and save one model per output of every catalog model; returns their test errors.
+
+    The saved models are loaded back for the evaluation, as batch scoring does it.
+    """
+    models = sc.current_models(Tables(spark, base_dir).model_catalog)
+    wide, alias = cm.wide_values(load_dedup(spark, base_dir), models)
+    wide = materialize(wide, "catalog-inputs")
+    path = model_dir or work_dir(spark, "catalog-models")
+    cm.save_models(cm.fit_catalog(wide, alias, models), path)
+    return cm.catalog_accuracy(wide, alias, cm.load_models(spark, path))
