@@ -40,10 +40,16 @@ def csv_scan_strings(
     multi_line: bool = True,
     schema: T.StructType | str | None = None,
 ) -> DataFrame:
-    """Headed CSV with every column as text and the given null tokens mapped to null."""
+    """Headed CSV with every column as text and the given null tokens mapped to null.
+
+    With an empty list of tokens, a quoted empty text is told apart from an absent one.
+    """
     reader = spark.read.options(
         header=True, inferSchema=False, escape='"', multiLine=multi_line, encoding=encoding, mode="PERMISSIVE"
     )
+    if null_tokens == []:
+        # A mark that no cell holds: only cells with nothing between the commas are null.
+        reader = reader.option("nullValue", "\0")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)

@@ -75,8 +75,13 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Write headed CSV with doubled-quote escaping, readable by the CSV scans here."""
-    df.write.mode(mode).options(header=header, escape='"', quoteAll=False).csv(path)
+    """Write headed CSV with doubled-quote escaping, readable by the CSV scans here.
+
+    Spaces around values are kept; an empty text is written as two quotes, a null as nothing.
+    """
+    df.write.mode(mode).options(
+        header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def jdbc_load(
