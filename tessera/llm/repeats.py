@@ -12,8 +12,8 @@ that such a string covers goes.  The work is cut so that no task sees the whole
    (Larsson and Sadakane's refinement) and common prefixes (Kasai's order) show which
    windows are equal.
 4. An anchor with very many different spans is dealt over several shards.  Each hands one
-   window of every kind, in sorted order, to tasks that own a range of window digests and
-   look the other shards' windows up by binary search.
+   window of every kind to tasks that own a share of the window digests, sort them and
+   compare neighbours, so equal windows of different shards meet.
 
 Texts are named by two 64-bit hashes.  What is removed depends on a text's bytes and the
 corpus alone, so equal texts can share a name.
