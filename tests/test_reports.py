@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import report_name
@@ -10,7 +13,7 @@ from tessera.sources.csv import csv_scan_strings
 from tessera.sources.files import csv_sink
 from tessera.sources.reports import read_entity_reports, write_entity_reports
 
-NAMES = ["a", "a.alg", "A", "a/b", "50%", "50%25", "x=1,y", 'say "hi"', "two\nlines\r\n", " spaces ", "", ".hidden", "_hidden", "é+ü", "a+b:c", "..", "%"]
+NAMES = ["a", "a.alg", "A", "a/b", "50%", "50%25", "x=1,y", 'say "hi"', "two\nlines\r\n", " spaces ", "", ".hidden", "_hidden", "é+ü", "a+b:c", "..", "%", "csv_only"]
 
 
 def _report(spark, entities, features=("f, 1", ' "g"\n')):
@@ -39,9 +42,11 @@ def test_a_run_replaces_and_an_update_adds(spark, tmp_path):
     assert entities() == set()
 
 
-def test_contents_equal_the_report(spark, sf_tiny):
-    read = scoring.report_file_contents(spark, sf_tiny)
-    report = scoring.prediction_report(spark, sf_tiny, write_files=False)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_contents_equal_the_report(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    read = scoring.report_file_contents(spark, base)
+    report = scoring.prediction_report(spark, base, write_files=False)
     columns = ["entity", "report_name", "FeatureName_io", "prediction", "lower_limit", "upper_limit"]
     assert sorted(map(repr, read.select(columns).collect())) == sorted(map(repr, report.select(columns).collect()))
     assert read.where("prediction is null").select("prediction_text").distinct().collect() == [("Not found",)]
