@@ -152,3 +152,14 @@ def approx_feature_fences(grouped: DataFrame, accuracy: int = 1_000) -> DataFram
     q = approx_quantiles(grouped, ["FeatureName_io"], "value", [0.25, 0.75], ["q1", "q3"], accuracy)
     lo, hi = tukey_fences()
     return q.select("FeatureName_io", "n", "q1", "q3", lo.alias("lower_fence"), hi.alias("upper_fence"))
+
+
+def matrix_product(dedup: DataFrame) -> DataFrame:
+    """The matrix of files by features times the vector of feature means, per file.
+
+    The matrix stays in its long form, one row per cell, and meets the vector by feature, so
+    neither needs to fit one machine; a missing cell counts as 0 and adds nothing.
+    """
+    means = dedup.groupBy("FeatureName_io").agg(F.avg("value").alias("x"))
+    products = dedup.join(means, "FeatureName_io").groupBy("entity")
+    return products.agg(F.coalesce(F.sum(F.col("value") * F.col("x")), F.lit(0.0)).alias("product"), F.count("value").alias("n_values"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import deliveries as dl
 from tessera.operators import ingest as ig
 from tessera.session import materialize, work_dir
 from tessera.sources.csv import csv_cells
@@ -73,6 +74,32 @@ def live_table_changes(spark: SparkSession, base_dir: str, out_dir: str | None =
     return ig.live_table_changes(versions, spark.read.parquet(path))
 
 
+def _delivered(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of all arrivals and the parsed files, each written once."""
+    parsed = materialize(ig.parsed_feed_files(Tables(spark, base_dir).feed_files), "parsed-feeds")
+    return materialize(_outcomes(spark, base_dir, parsed), "arrival-outcomes"), parsed
+
+
+def product_code_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product codes of lead times and rebate rates that the live product classes lacked when they arrived."""
+    return dl.product_code_check(*_delivered(spark, base_dir))
+
+
+def contract_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts whose period overlaps an earlier contract of the same customer."""
+    return dl.contract_overlaps(*_delivered(spark, base_dir))
+
+
+def org_hierarchy_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing parents, cycles and wrong levels in every delivered organisation hierarchy."""
+    return dl.org_hierarchy_check(*_delivered(spark, base_dir))
+
+
+def provider_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when until when each provider stood in the live table with which data."""
+    return dl.provider_history(*_delivered(spark, base_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived files with byte-identical content under different paths."""
     return ig.duplicate_deliveries(Tables(spark, base_dir).feed_files)

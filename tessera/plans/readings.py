@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import outliers as ol
 from tessera.operators import readings as rd
 from tessera.operators import stats as st
-from tessera.session import work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.tables import Tables
 
 
@@ -167,3 +167,8 @@ def first_reading_fences(spark: SparkSession, base_dir: str) -> DataFrame:
 def setting_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every setting of each machine changed from one exported file to the next."""
     return rd.setting_history(load_dedup(spark, base_dir), rd.write_times(Tables(spark, base_dir).readings))
+
+
+def readings_matrix_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The matrix of files by features, too large for one machine, times the vector of feature means."""
+    return st.matrix_product(materialize(load_dedup(spark, base_dir).select("entity", "FeatureName_io", "value"), "matrix-cells"))

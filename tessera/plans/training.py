@@ -6,6 +6,8 @@ session's checkpoint folder) so later scoring runs can load them.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tessera.plans.readings import load_dedup
 from tessera.session import materialize, work_dir
 from tessera.sources.tables import Tables
 
+TUNED_DEPTHS = [6, 10]
+TUNED_RATES = [0.1, 0.3]
+
 
 def _model(spark: SparkSession, base_dir: str, model: str) -> sc.ModelDef:
     return tr.find_model(sc.current_models(Tables(spark, base_dir).model_catalog), model)
@@ -165,3 +170,24 @@ def train_catalog_models(spark: SparkSession, base_dir: str, model_dir: str | No
     path = model_dir or work_dir(spark, "catalog-models")
     cm.save_models(cm.fit_catalog(wide, alias, models), path)
     return cm.catalog_accuracy(wide, alias, cm.load_models(spark, path))
+
+
+def tune_alignment_model(
+    spark: SparkSession, base_dir: str, model_dir: str | None = None, model: str = tr.DEFAULT_MODEL
+) -> DataFrame:
+    """Choose tree depth and learning rate by cross-validation, then refit, save and test the best pair.
+
+    One row per pair; only the best has a test r2.  Test rows take no part in the choice.
+    """
+    split, _ = _split(spark, base_dir, model)
+    tuned = tr.tune_trees(split, TUNED_DEPTHS, TUNED_RATES)
+    path = model_dir or work_dir(spark, "tuned-model")
+    tuned.bestModel.write().overwrite().save(path)
+    scored = tr.predict(GBTRegressionModel.load(path), split)
+    test_r2 = RegressionEvaluator(labelCol="label", metricName="r2").evaluate(scored)
+    best = tuned.avgMetrics.index(max(tuned.avgMetrics))
+    rows = []
+    for i, (candidate, r2) in enumerate(zip(tuned.getEstimatorParamMaps(), tuned.avgMetrics)):
+        setting = {p.name: v for p, v in candidate.items()}
+        rows.append((setting["maxDepth"], setting["stepSize"], float(r2), i == best, float(test_r2) if i == best else None))
+    return spark.createDataFrame(rows, "max_depth int, learning_rate double, cv_r2 double, best boolean, test_r2 double")

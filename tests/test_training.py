@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tessera.operators import training as tr
@@ -134,3 +135,21 @@ def test_prune_history_falls_to_the_kept_features(spark, sf_small):
     assert sizes == sorted(set(sizes), reverse=True) and sizes[0] == 34
     kept = jobs.prune_features(spark, sf_small).where("dropped_round is null").count()
     assert sizes[-1] == kept
+
+
+def test_tuning_saves_and_tests_the_best_setting(spark, data_root, tmp_path):
+    path = str(tmp_path / "model")
+    rows = jobs.tune_alignment_model(spark, os.path.join(data_root, "sf0.1"), path).collect()
+    assert [(r.max_depth, r.learning_rate) for r in rows] == [(6, 0.1), (6, 0.3), (10, 0.1), (10, 0.3)]
+    assert all(r.cv_r2 >= 0.6 for r in rows)
+    best = max(rows, key=lambda r: r.cv_r2)
+    assert [r for r in rows if r.best] == [r for r in rows if r.test_r2 is not None] == [best] and best.test_r2 >= 0.6
+    saved = GBTRegressionModel.load(path)
+    assert (saved.getMaxDepth(), saved.getStepSize()) == (best.max_depth, best.learning_rate)
+
+
+def test_folds_are_even_and_fixed(spark):
+    keys = spark.range(30_000).select(F.col("id").cast("string").alias("k"))
+    folds = keys.select("k", tr.fold_of(F.col("k"), 3).alias("fold"))
+    assert all(9_500 < r["count"] < 10_500 for r in folds.groupBy("fold").count().collect())
+    assert folds.exceptAll(keys.repartition(7).select("k", tr.fold_of(F.col("k"), 3))).count() == 0
