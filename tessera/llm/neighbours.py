@@ -7,8 +7,8 @@ joins: nodes are dealt over blocks, each block gets the vectors that its lists n
 and sends every node the best it found.  The number of blocks follows the number of nodes,
 so a task's share stays the same.  Rounds end when hardly any list gains a member.
 
-A query starts at its own node and moves to whatever is nearest among the neighbours of the
-nodes it holds, until a step finds nothing nearer.
+A query starts at its own node and moves on to the neighbours of the nearest nodes it knows,
+until a step finds none that are nearer.
 
 Equal vectors are one node, however many there are.
 """
@@ -16,11 +16,13 @@ Equal vectors are one node, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, LongType
 
 from tessera.session import materialize
 
@@ -186,66 +188,44 @@ def neighbour_graph(nodes: DataFrame, size: int = 56, rounds: int | None = None)
     return graph.drop("gained")
 
 
-def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56) -> DataFrame:
-    """The nearest nodes found for ``queries (id)``, which are nodes of the graph: ``(id, near, score)``.
+@F.arrow_udf(ArrayType(LongType()))
+def _ids(column: pa.Array) -> pa.Array:
+    lists = column.to_pylist()
+    ends = np.cumsum([0, *(len(x) // 8 for x in lists)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(lists), np.int64)))
 
-    Each step looks at the neighbours of all nodes that a query holds and keeps the nearest,
-    until it finds nothing nearer.
-    """
-    held = graph.join(queries, "id", "left_semi")
-    blocks = -(-graph.count() // BLOCK_NODES) or 1
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = batch.column("near").to_pylist()
-            own = np.repeat(batch.column("id").to_numpy(), [len(x) // 8 for x in near])
-            yield pa.RecordBatch.from_arrays([pa.array((own % blocks).astype(np.int32)), pa.array(own), pa.array(np.frombuffer(b"".join(near), np.int64))], ["block", "query", "id"])
+@F.arrow_udf(FloatType())
+def _product(one: pa.Array, two: pa.Array) -> pa.Array:
+    return pa.array(np.einsum("ij,ij->i", _vectors(one), _vectors(two)))
 
-    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = batch.column("near").to_pylist()
-            block = np.repeat(batch.column("block").to_numpy(), [len(x) // 8 for x in near])
-            pairs = np.unique(np.stack([block, np.frombuffer(b"".join(near), np.int64)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0].astype(np.int32)), pa.array(pairs[1])], ["block", "id"])
 
-    def step(asked: pa.Table, known: pa.Table) -> pa.Table:
-        """``known`` has the vectors of a block's nodes, and the lists of those that its queries hold."""
-        ids = known.column("id").to_numpy()
-        order = np.argsort(ids)
-        ids, vectors = ids[order], _vectors(known.column("vec").combine_chunks())[order]
-        lists = known.column("near").to_pylist()
-        lists = [lists[i] for i in order]
-        query, held = asked.column("query").to_numpy(), np.searchsorted(ids, asked.column("id").to_numpy())
-        order = np.argsort(query, kind="stable")
-        query, held = query[order], held[order]
-        names, starts = np.unique(query, return_index=True)
-        found, nearer = [], []
-        for name, a, b in zip(names.tolist(), starts.tolist(), [*starts[1:].tolist(), len(query)]):
-            near = np.unique(np.append(np.frombuffer(b"".join(lists[i] for i in held[a:b]), np.int64), ids[held[a:b]]))
-            near = near[near != name]
-            at = np.searchsorted(ids, near)
-            score = vectors[at] @ vectors[np.searchsorted(ids, name)]
-            top = np.argsort(-score, kind="stable")[:size]
-            found.append((np.full(len(top), name), near[top], score[top]))
-            # Rounding differs between steps, so a gain within it is none.
-            before = score[np.isin(near, ids[held[a:b]])]
-            gain = score[top].sum(dtype=np.float64) - before.sum(dtype=np.float64)
-            if len(top) > len(before) or gain > 1e-6 * np.abs(score[top]).sum(dtype=np.float64):
-                nearer.append(name)
-        best = pa.Table.from_batches([_best(*(np.concatenate(x) for x in zip(*found)), size)])
-        return best.append_column("moved", pa.array(np.isin(best.column("id").to_numpy(), nearer)))
-
-    settled = held.select("id", "near", "score").limit(0)
-    while held.limit(1).count():
-        asked = held.select("id", "near").mapInArrow(spread, "block int, query long, id long")
-        reached = asked.select("block", "id").distinct().join(graph.select("id", "near"), "id")
-        own = asked.select("block", F.col("query").alias("id"))
-        # Together, a block's lists name each node once.
-        needed = reached.select("block", "near").repartition("block").mapInArrow(list_all, "block int, id long").union(own).union(asked.select("block", "id")).select(F.col("block").alias("to"), "id").distinct()
-        known = needed.join(graph.select("id", "vec", "near"), "id")
-        found = materialize(asked.groupBy("block").cogroup(known.groupBy("to")).applyInArrow(step, "id long, near binary, score binary, moved boolean"), "greedy-search")
-        settled, held = settled.union(found.where("not moved").drop("moved")), found.where("moved")
-    return settled
+def greedy_search(graph: DataFrame, queries: DataFrame, size: int = 56, width: int = 5) -> DataFrame:
+    """The nearest nodes found for ``queries (id)``, which are nodes of the graph: ``(id, near array<long>)``.
+
+    A query holds the ``size`` nearest nodes it has seen.  Each step looks at the neighbours of
+    those among its ``width`` nearest that it has not looked at before, until there are none.
+    So a step makes a fixed number of pairs for each query, whatever the size of the graph.
+    """
+    to_do = F.array_except(F.slice("near", 1, width), "seen")
+    held = graph.join(queries, "id", "left_semi").select(F.col("id").alias("query"), _ids("near").alias("near"))
+    held = materialize(held.withColumn("seen", F.array().cast("array<long>")).withColumn("next", to_do), "greedy-search")
+    vectors, settled = graph.select("id", "vec"), []
+    while True:
+        settled.append(held.where("size(next) = 0"))
+        held = held.where("size(next) > 0")
+        if not held.limit(1).count():
+            break
+        reached = held.select("query", F.explode("next").alias("id")).join(graph.select("id", "near"), "id").select("query", F.explode(_ids("near")).alias("id"))
+        pairs = reached.union(held.select("query", F.explode("near"))).where("id <> query").distinct()
+        both = pairs.join(vectors, "id").join(vectors.select(F.col("id").alias("query"), F.col("vec").alias("asked")), "query")
+        scored = both.select("query", F.struct((-_product("asked", "vec")).alias("far"), "id").alias("found"))
+        # At most (width + 1) * size nodes for each query.
+        nearest = F.slice(F.array_sort(F.collect_list("found")), 1, size).getField("id")
+        found = scored.groupBy("query").agg(nearest.alias("near"))
+        seen = held.select("query", F.concat("seen", "next").alias("seen"))
+        held = materialize(found.join(seen, "query").withColumn("next", to_do), "greedy-search")
+    return reduce(DataFrame.union, settled).select(F.col("query").alias("id"), "near")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", size: int = 56, rounds: int | None = None) -> DataFrame:
@@ -267,13 +247,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     def pack(column: pa.Array) -> pa.Array:
         return pa.array([np.asarray(x, np.float32).tobytes() for x in column.to_pylist()], pa.binary())
 
-    @F.arrow_udf("array<long>")
-    def ids(column: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x, np.int64).tolist() for x in column.to_pylist()], pa.list_(pa.int64()))
-
     graph = neighbour_graph(placed.where("vec_id = node").select(F.col("node").alias("id"), pack("v").alias("vec")), size, rounds)
     asked = placed.where("asks").select(F.col("node").alias("id")).distinct()
-    found = greedy_search(graph, asked, size).select(F.col("id").alias("node"), F.explode(ids("near")).alias("near"))
+    found = greedy_search(graph, asked, size).select(F.col("id").alias("node"), F.explode("near").alias("near"))
     found = found.union(asked.select("id", "id"))
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest.
     least = Window.partitionBy("node").orderBy("vec_id")

@@ -47,4 +47,4 @@ def test_search_goes_on_while_it_finds_nearer_nodes(spark):
     nodes = [(i, np.array([i + 1, 0], np.float32).tobytes(), np.array([min(i + 1, 7)], np.int64).tobytes(), np.zeros(1, np.float32).tobytes()) for i in range(8)]
     graph = spark.createDataFrame(nodes, "id long, vec binary, near binary, score binary")
     found = greedy_search(graph, spark.createDataFrame([(0,)], "id long"), size=2).collect()
-    assert [np.frombuffer(r.near, np.int64).tolist() for r in found] == [[7, 6]]
+    assert [r.near for r in found] == [[7, 6]]
