@@ -108,8 +108,9 @@ def resolve_forest(nodes: DataFrame) -> DataFrame:
         hop = cur.select(F.col("node").alias("_n"), F.col("j").alias("_jj"), F.col("r").alias("_rr"))
         inflow = cur.where(F.col("j").isNotNull()).groupBy(F.col("j").alias("node")).agg(F.sum("d").alias("_in"))
         nxt = (
-            cur.join(hop, cur["j"] == hop["_n"], "left")
-            .select("node", F.col("_jj").alias("j_new"), "r", "d")
+            # Finished nodes have no jump; meeting themselves spreads them over tasks.
+            cur.join(hop, F.coalesce(cur["j"], cur["node"]) == hop["_n"], "left")
+            .select("node", F.when(F.col("j").isNotNull(), F.col("_jj")).alias("j_new"), "r", "d")
             .join(hop.select(F.col("_n").alias("r"), F.col("_rr").alias("r_new")), "r", "left")
             .join(inflow, "node", "left")
             .select(
