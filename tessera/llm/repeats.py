@@ -80,16 +80,18 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes of ``data``, ordered by their first ``depth`` bytes or more.
 
     Starts from the order of the first eight bytes.  Each round doubles the compared length by
-    sorting the groups that are still tied by the rank of the suffix that far on.
+    sorting the groups that are still tied by the rank of the suffix that far on.  The end of the
+    data comes before every byte, zero included.
     """
     size = len(data)
     padded = np.append(data, np.zeros(8, np.uint8))
     key = np.zeros(size, np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i : size + i]
-    order = np.argsort(key, kind="stable")
+    # Of equal keys the shortest suffix comes first; one that ends inside its key equals no other.
+    order = size - 1 - np.argsort(key[::-1], kind="stable")
     key = key[order]
-    head = np.append(True, key[1:] != key[:-1])[:size]
+    head = np.append(True, (key[1:] != key[:-1]) | (order[:-1] > size - 8))[:size]
     rank = np.zeros(size + 1, np.int64)
     rank[order] = np.maximum.accumulate(np.where(head, np.arange(size), 0)) + 1
     compared = 8
@@ -112,6 +114,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, lanes: int = 8192) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it, counted up to ``most``.
 
+    ``order`` has to be complete: an order by the first ``most`` bytes alone is not enough.
     Suffixes are visited in text order, where the shared length drops by one at most from one
     to the next, so only new bytes are compared.  Many stretches of the text advance together.
     """
@@ -156,7 +159,7 @@ def equal_windows(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    order = suffix_array(data, length)
+    order = suffix_array(data, len(data))
     kind = np.cumsum(common_prefixes(data, order, length) < length)
     whole = left[order] >= length
     place, kind = order[whole], kind[whole]

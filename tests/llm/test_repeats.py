@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import common_prefixes, cut_repeats, remove_repeats, suffix_array
+from tessera.llm.repeats import common_prefixes, cut_repeats, equal_windows, remove_repeats, suffix_array
 from tests.llm.conftest import prose
 
 
@@ -33,6 +33,29 @@ def test_suffix_array_and_prefixes(data):
         assert n == min(40, next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))))
 
 
+def test_order_of_suffixes_that_end_in_zero_bytes():
+    data = b"a\0\0b\0a\0\0\0"
+    order = suffix_array(np.frombuffer(data, np.uint8), len(data))
+    assert order.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
+
+
+def test_windows_of_parts_that_share_more_than_a_window():
+    # Random texts of two letters, made up for the test: pairs that differ only far behind a window's end.
+    rng = np.random.default_rng(5)
+    letters = lambda n: rng.choice(list(b"ab"), n).astype(np.uint8).tobytes()
+    parts = []
+    for _ in range(50):
+        shared = letters(300)
+        parts += [shared + b"b" * 60, shared + b"a" * 60, letters(368), letters(368)]
+    seen, at = {}, 0
+    for part in parts:
+        for i in range(len(part) - 199):
+            seen.setdefault(part[i : i + 200], []).append(at + i)
+        at += len(part)
+    place, _, count = equal_windows(parts, 200)
+    assert dict(zip(place.tolist(), count.tolist())) == {i: len(same) for same in seen.values() for i in same}
+
+
 @pytest.mark.parametrize("shard_bytes", [600, 4 << 20])
 def test_removal_equals_a_plain_comparison(make_documents, rng, shard_bytes):
     passage, header, long = prose(rng, 90), prose(rng, 45), prose(rng, 300, "de")
