@@ -138,3 +138,12 @@ def test_layout_does_not_change_results(spark, data_root):
         for src in (readings, wide)
     ]
     assert all(r == results[0] for r in results[1:])
+
+
+def test_readings_are_dealt_by_key_before_they_are_combined(spark, data_root):
+    # Sorting the rows of a large scan task by key would spill them all.
+    row = ("D:\\d\\m1\\a.alg", "Gun", "g", "TiltA", "x", "1.5", 2)
+    grouped = rd.grouped_readings(_frame(spark, [row]), *_rules(spark, data_root))
+    plan = rd.dedup_readings(grouped)._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("Exchange hashpartitioning(entity")
+    assert "min(" in plan[:dealt] and "min(" not in plan[dealt:]
