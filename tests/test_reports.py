@@ -42,6 +42,13 @@ def test_a_run_replaces_and_an_update_adds(spark, tmp_path):
     assert entities() == set()
 
 
+def test_reports_are_found_by_their_list(spark, tmp_path):
+    # Searching a folder for each of millions of entities would take longer than reading them.
+    out = str(tmp_path / "reports")
+    write_entity_reports(_report(spark, ["a", "b"]), out)
+    assert {os.path.relpath(f.removeprefix("file://"), out).split("/")[0] for f in read_entity_reports(spark, out).inputFiles()} == {"_reports"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_contents_equal_the_report(spark, data_root, folder):
     base = os.path.join(data_root, folder)
