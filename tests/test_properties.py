@@ -147,3 +147,19 @@ def test_readings_are_dealt_by_key_before_they_are_combined(spark, data_root):
     plan = rd.dedup_readings(grouped)._jdf.queryExecution().executedPlan().toString()
     dealt = plan.index("Exchange hashpartitioning(entity")
     assert "min(" in plan[:dealt] and "min(" not in plan[dealt:]
+
+
+def test_entities_are_dealt_once_and_large_ones_by_setting(spark, data_root, monkeypatch):
+    rows = [(f"D:\\d\\m1\\{f}.alg", "Gun", "g", f"Tilt{i}", "x", str(i), i) for f in "ab" for i in range(5)]
+    readings = _frame(spark, rows + rows[:3])
+    grouped = rd.grouped_readings(readings, *_rules(spark, data_root))
+    tasks = rd.entity_tasks(readings)
+    together = rd.feature_matrix(rd.dedup_readings(grouped, tasks))
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(entity") == 1
+    assert spark_rows(together)[1] == spark_rows(rd.feature_matrix(rd.dedup_readings(grouped)))[1]
+    monkeypatch.setattr(rd, "ROWS_PER_TASK", 8)
+    assert rd.entity_tasks(readings) == tasks
+    monkeypatch.setattr(rd, "ROWS_PER_TASK", 7)
+    assert rd.entity_tasks(readings) is None
+    assert rd.entity_tasks(readings.limit(0)) == spark.sparkContext.defaultParallelism
