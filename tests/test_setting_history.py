@@ -45,3 +45,10 @@ def test_shuffled_and_repeated_input_changes_nothing(spark, sf_tiny):
     one = rd.setting_history(dedup, rd.write_times(readings))
     two = rd.setting_history(dedup.orderBy(F.rand(3)), rd.write_times(readings.union(readings.limit(500)).orderBy(F.rand(4))))
     assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0
+
+
+def test_all_settings_of_a_file_are_dealt_together(spark, sf_tiny):
+    # Files cut into single settings repeat their names in every row that is shuffled.
+    plan = jobs.setting_history(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(machine" in line]
+    assert dealt and not any("FeatureName_io" in line for line in dealt)
