@@ -70,3 +70,17 @@ def test_report_follows_the_saved_models(spark, sf_tiny, tmp_path):
     cm.save_models(terms.withColumn("weight", F.when(F.col("input_name").isNull(), F.col("weight") + 1).otherwise(F.col("weight"))), moved)
     for r in scoring.trained_prediction_report(spark, sf_tiny, moved).where("prediction is not null").collect():
         assert r.prediction == pytest.approx(report[r.entity, r.FeatureName_io].prediction + 1)
+
+
+def test_readings_are_pivoted_once_for_training_and_scoring(spark, sf_tiny, monkeypatch):
+    pivoted, pivot = [], scoring.sc.entity_wide
+
+    def spy(*args):
+        pivoted.append(args)
+        return pivot(*args)
+
+    monkeypatch.setattr(cm, "entity_wide", spy)
+    monkeypatch.setattr(scoring.sc, "entity_wide", spy)
+    report = scoring.trained_prediction_report(spark, sf_tiny)
+    assert len(pivoted) == 1
+    assert report.count() == scoring.prediction_report(spark, sf_tiny, write_files=False).count()
