@@ -153,3 +153,13 @@ def test_folds_are_even_and_fixed(spark):
     folds = keys.select("k", tr.fold_of(F.col("k"), 3).alias("fold"))
     assert all(9_500 < r["count"] < 10_500 for r in folds.groupBy("fold").count().collect())
     assert folds.exceptAll(keys.repartition(7).select("k", tr.fold_of(F.col("k"), 3))).count() == 0
+
+
+def test_tuning_fits_on_few_tasks_side_by_side(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(tr.CrossValidator, "fit", lambda self, train: tasks.append((train.rdd.getNumPartitions(), train.count())))
+    rows = spark.range(0, 600, 1, 60).select(F.col("id").cast("string").alias("entity"), F.array(F.col("id").cast("double")).alias("features"), F.lit(1.0).alias("label"), F.lit(False).alias("is_test"))
+    tr.tune_trees(rows, [2], [0.1], parallelism=2)
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 30)
+    tr.tune_trees(rows, [2], [0.1], parallelism=2)
+    assert tasks == [(max(1, spark.sparkContext.defaultParallelism // 2), 600), (20, 600)]
