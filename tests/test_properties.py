@@ -126,6 +126,18 @@ def test_live_table_reads_latest_version(spark):
     assert [r.value for r in store.live_table("prod", "t").collect()] == ["new"]
 
 
+def test_versions_share_folders_and_are_replaced_one_by_one(spark):
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    schema = "env string, table_name string, arrival_id bigint, row_no bigint, column_name string, value string"
+    store.stage(spark.createDataFrame([("prod", "t", i, 1, "a", "old") for i in range(50)], schema))
+    assert len([f for f in os.listdir(store.path("staging")) if not f.startswith(("_", "."))]) == 1
+    reader = store.staging()
+    store.stage(spark.createDataFrame([("prod", "t", 7, 1, "a", "new")], schema))
+    assert {r.arrival_id: r.value for r in store.staging().collect()} == {i: "new" if i == 7 else "old" for i in range(50)}
+    # Whoever was reading still finds the version from before.
+    assert {r.value for r in reader.collect()} == {"old"}
+
+
 def test_layout_does_not_change_results(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     rules, excl = _rules(spark, data_root)
