@@ -1,8 +1,9 @@
 """Outlier flags and treatments per feature.
 
 Each operator computes per-feature statistics in one grouped pass and joins them
-back to the rows by key.  The statistics table has one row per feature, so
-adaptive execution broadcasts it after measuring it; nothing is hinted.
+back to the rows by key.  The statistics table has one row per feature and is
+broadcast.  Without the hint, larger inputs are planned as a join that shuffles all
+rows by feature before it turns out how short the table is.
 """
 
 from __future__ import annotations
@@ -31,14 +32,14 @@ def outliers_zscore(dedup: DataFrame, k: float = 3.0) -> DataFrame:
     flag = F.when(F.col("value").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.abs(z) > F.lit(k), F.lit(False))
     )
-    return dedup.join(stats, KEY, "left").select("entity", KEY, "value", z.alias("z"), flag.alias("is_outlier"))
+    return dedup.join(F.broadcast(stats), KEY, "left").select("entity", KEY, "value", z.alias("z"), flag.alias("is_outlier"))
 
 
 def outliers_iqr(dedup: DataFrame) -> DataFrame:
     """Flag values strictly outside ``[q1, q3]``; values on a quartile are inside."""
     q = quartiles(dedup)
     flag = (F.col("value") < F.col("q1")) | (F.col("value") > F.col("q3"))
-    return dedup.join(q, KEY, "left").select("entity", KEY, "value", "q1", "q3", flag.alias("is_outlier"))
+    return dedup.join(F.broadcast(q), KEY, "left").select("entity", KEY, "value", "q1", "q3", flag.alias("is_outlier"))
 
 
 def _tukey_classified(dedup: DataFrame, inner: float = 1.5, outer: float = 3.0, with_mean: bool = False) -> DataFrame:
@@ -53,7 +54,7 @@ def _tukey_classified(dedup: DataFrame, inner: float = 1.5, outer: float = 3.0,
         .when((v < li) | (v > ui), F.lit("mild"))
         .otherwise(F.lit("none"))
     )
-    return dedup.join(q, KEY, "left").select(
+    return dedup.join(F.broadcast(q), KEY, "left").select(
         "*", li.alias("lower_inner"), ui.alias("upper_inner"), cls.alias("outlier_class")
     )
 
@@ -101,6 +102,6 @@ def first_reading_fences(dedup: DataFrame, grouped: DataFrame, k: float = 1.5) -
     fences = q.select(KEY, lo.alias("lower_fence"), hi.alias("upper_fence"))
     v = F.col("value")
     in_spec = (F.col("lower_fence") <= v) & (v <= F.col("upper_fence"))
-    return dedup.join(fences, KEY, "left").select(
+    return dedup.join(F.broadcast(fences), KEY, "left").select(
         "entity", KEY, "value", "lower_fence", "upper_fence", in_spec.alias("in_spec")
     )
